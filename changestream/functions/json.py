@@ -7,16 +7,19 @@ topic treat bad input differently:
   It accepts one JSON object with outer white space, single-quoted names and
   trailing text after the object.  Numeric fields take JSON integers only;
   text fields keep whatever value the payload holds, rendered as text.
-* The *strict* policy (``strict_json``) is the one the archive and the
-  quarantine use: RFC 8259 JSON with double-quoted names and strings and
+* The *strict* policy (``strict_json_valid``) is the one the archive and
+  the quarantine use: RFC 8259 JSON with double-quoted names and strings and
   nothing after the value but white space.
 
 Spark's JSON readers all ignore text after the first value, so strictness is
-obtained by parsing the payload inside two array wrappers: ``[T]`` must hold
-exactly one element and ``[T,0]`` exactly two.  If a ``]`` inside ``T`` closed
-the first wrapper early, the second wrapper would close at the same place and
-hold one element; if text after the value started with ``,`` the first wrapper
-would hold two or more.  Anything else after the value makes both parses fail.
+checked by counting the elements of the payload inside two array wrappers:
+``[T]`` must hold exactly one element and ``[T,0]`` exactly two.  If a ``]``
+inside ``T`` closed the first wrapper early, the second wrapper would close
+at the same place and hold one element; if text after the value started with
+``,`` the first wrapper would hold two or more; anything else after the value
+makes both fail.  Counting only tokenizes the text.  The tokenizer behind it
+tolerates single quotes and raw control characters, so the few payloads that
+contain either are checked once more with the strict VARIANT parser.
 """
 
 from __future__ import annotations
@@ -76,24 +79,20 @@ def lenient_is_object(text: Column) -> Column:
     )
 
 
-def _wrapped(text: Column, suffix: str) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(suffix)))
+def _element_count(text: Column, suffix: str) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
 
 
-def _holds(wrapped: Column, n: int) -> Column:
-    """True when the variant array ``wrapped`` has exactly ``n`` elements."""
-    return F.try_variant_get(wrapped, f"$[{n - 1}]", "variant").isNotNull() & (
-        F.try_variant_get(wrapped, f"$[{n}]", "variant").isNull()
+def strict_json_valid(text: Column) -> Column:
+    """True when ``text`` is strict JSON of any kind with only white space
+    around it; false otherwise (also for null)."""
+    needs_parser = text.rlike("['\\x00-\\x1F]")
+    valid = (
+        (_element_count(text, "]") == 1)
+        & (_element_count(text, ",0]") == 2)
+        & (~needs_parser | F.try_parse_json(text).isNotNull())
     )
-
-
-def strict_json(text: Column) -> Column:
-    """Variant array whose single element is ``text`` parsed as strict JSON,
-    or null when ``text`` is not strict JSON.  Read the value with
-    ``F.try_variant_get(result, '$[0]', 'variant')``."""
-    one = _wrapped(text, "]")
-    two = _wrapped(text, ",0]")
-    return F.when(_holds(one, 1) & _holds(two, 2), one)
+    return F.coalesce(valid, F.lit(False))
 
 
 def starts_object(text: Column) -> Column:
@@ -103,16 +102,35 @@ def starts_object(text: Column) -> Column:
 
 def strict_kind(text: Column) -> Column:
     """'object', 'not_object' (valid JSON of another kind) or 'not_json'."""
-    parsed = strict_json(text)
     return (
-        F.when(parsed.isNull(), F.lit("not_json"))
+        F.when(~strict_json_valid(text), F.lit("not_json"))
         .when(starts_object(text), F.lit("object"))
         .otherwise(F.lit("not_object"))
     )
 
 
-def variant_text(doc: Column, field: str) -> Column:
-    """A top-level field of a parsed object as text: strings unquoted, numbers
-    as their decimal text, booleans as 'true'/'false', objects and arrays as
-    JSON; null when the field is missing or JSON null."""
-    return F.try_variant_get(doc, f"$.{field}", "string")
+def is_strict_object(text: Column) -> Column:
+    """True when ``text`` is one strict JSON object."""
+    return strict_json_valid(text) & F.coalesce(starts_object(text), F.lit(False))
+
+
+# A value that a string-typed JSON field renders in floating-point form
+# (a JSON number with a fraction or exponent).  Such numbers are re-read
+# from the payload so the archive keeps their decimal text.
+_FLOAT_TEXT = "^-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+
+
+def text_fields(text: Column, fields) -> Column:
+    """Struct of top-level fields of a JSON object as text: strings
+    unquoted, numbers in decimal, booleans as 'true'/'false', objects and
+    arrays as JSON, null when missing or JSON null.  Meant for payloads
+    already known to be strict objects."""
+    schema = StructType([StructField(f, StringType()) for f in fields])
+    parsed = F.from_json(text, schema)
+    out = []
+    for f in fields:
+        raw = parsed[f]
+        floaty = raw.rlike(_FLOAT_TEXT) & raw.rlike("[.eE]")
+        exact = F.try_variant_get(F.try_parse_json(text), f"$.{f}", "string")
+        out.append(F.when(floaty, F.coalesce(exact, raw)).otherwise(raw).alias(f))
+    return F.struct(*out)

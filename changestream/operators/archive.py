@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import EVENT_FIELDS, starts_object, strict_json, variant_text
+from ..functions.json import EVENT_FIELDS, is_strict_object, text_fields
 from ..functions.text import base64_text, text_as_number
 from .events import payload_text
 
@@ -48,22 +48,20 @@ def archive_rows(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     repeated deliveries included.  Columns: ``keep``, row_key, the seven
     fields as text and ``write_ms`` (the record's ingest time, epoch ms)."""
     text = payload_text(records)
-    with_doc = records.select(
+    parsed = records.where(is_strict_object(text)).select(
         *keep,
         F.unix_millis(F.col("timestamp")).alias("write_ms"),
-        strict_json(text).alias("_w"),
-        starts_object(text).alias("_obj"),
-    ).where(F.col("_w").isNotNull() & F.col("_obj"))
-    doc = F.try_variant_get(F.col("_w"), "$[0]", "variant")
+        text_fields(text, EVENT_FIELDS).alias("_e"),
+    )
     fields = {}
     for name in EVENT_FIELDS:
-        value = variant_text(doc, name)
+        value = F.col(f"_e.{name}")
         if name == "timestamp":
             value = F.coalesce(value, F.col("write_ms").cast("string"))
         else:
             value = F.coalesce(value, F.lit(FIELD_DEFAULTS[name]))
         fields[name] = value
-    rows = with_doc.select(*keep, "write_ms", *[v.alias(k) for k, v in fields.items()])
+    rows = parsed.select(*keep, "write_ms", *[v.alias(k) for k, v in fields.items()])
     return rows.select(
         *keep,
         row_key(F.col("namespace"), F.col("timestamp"), F.col("id")).alias("row_key"),

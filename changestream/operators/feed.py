@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import strict_json
+from ..functions.json import strict_json_valid
 from ..functions.text import strip_unicode_ws
 
 DATA_PREFIX = "data:"
@@ -28,7 +28,7 @@ def decode_feed(lines: DataFrame, validate: bool = True) -> DataFrame:
         "line_no",
         strip_unicode_ws(F.substring(F.col("value"), len(DATA_PREFIX) + 1, 1 << 30)).alias("payload"),
     )
-    valid = strict_json(F.col("payload")).isNotNull()
+    valid = strict_json_valid(F.col("payload"))
     if validate:
         return data.where(valid)
     return data.withColumn("valid", valid)
