@@ -117,20 +117,16 @@ def is_strict_object(text: Column) -> Column:
 # A value that a string-typed JSON field renders in floating-point form
 # (a JSON number with a fraction or exponent).  Such numbers are re-read
 # from the payload so the archive keeps their decimal text.
-_FLOAT_TEXT = "^-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-
-
-def text_fields(text: Column, fields) -> Column:
-    """Struct of top-level fields of a JSON object as text: strings
-    unquoted, numbers in decimal, booleans as 'true'/'false', objects and
-    arrays as JSON, null when missing or JSON null.  Meant for payloads
-    already known to be strict objects."""
-    schema = StructType([StructField(f, StringType()) for f in fields])
-    parsed = F.from_json(text, schema)
-    out = []
-    for f in fields:
-        raw = parsed[f]
-        floaty = raw.rlike(_FLOAT_TEXT) & raw.rlike("[.eE]")
-        exact = F.try_variant_get(F.try_parse_json(text), f"$.{f}", "string")
-        out.append(F.when(floaty, F.coalesce(exact, raw)).otherwise(raw).alias(f))
-    return F.struct(*out)
+_FLOAT_TEXT = "^-?[0-9]+(\\.[0-9]+([eE][-+]?[0-9]+)?|[eE][-+]?[0-9]+)$"
+
+
+def text_fields_schema(fields) -> StructType:
+    return StructType([StructField(f, StringType()) for f in fields])
+
+
+def exact_number_text(raw: Column, text: Column, field: str) -> Column:
+    """``raw`` (a field as the string-typed parser renders it), except that a
+    number with a fraction or exponent is re-read from ``text`` so that its
+    decimal text is kept instead of a floating-point rendering."""
+    exact = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "string")
+    return F.when(raw.rlike(_FLOAT_TEXT), F.coalesce(exact, raw)).otherwise(raw)

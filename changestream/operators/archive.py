@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import EVENT_FIELDS, is_strict_object, text_fields
+from ..functions.json import EVENT_FIELDS, exact_number_text, is_strict_object, text_fields_schema
 from ..functions.text import base64_text, text_as_number
 from .events import payload_text
 
@@ -48,14 +48,17 @@ def archive_rows(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     repeated deliveries included.  Columns: ``keep``, row_key, the seven
     fields as text and ``write_ms`` (the record's ingest time, epoch ms)."""
     text = payload_text(records)
+    # the parsed struct gets its own projection so that the parser runs once
+    # per record, not once per field reference
     parsed = records.where(is_strict_object(text)).select(
         *keep,
         F.unix_millis(F.col("timestamp")).alias("write_ms"),
-        text_fields(text, EVENT_FIELDS).alias("_e"),
+        text.alias("_t"),
+        F.from_json(text, text_fields_schema(EVENT_FIELDS)).alias("_e"),
     )
     fields = {}
     for name in EVENT_FIELDS:
-        value = F.col(f"_e.{name}")
+        value = exact_number_text(F.col(f"_e.{name}"), F.col("_t"), name)
         if name == "timestamp":
             value = F.coalesce(value, F.col("write_ms").cast("string"))
         else:

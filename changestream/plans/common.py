@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ..operators.events import timed_events
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import work_dir
-from ..sources.tables import NAMESPACE_LABELS, TOPIC_RECORDS, read_table
+from ..sources.tables import NAMESPACE_LABELS, TOPIC_RECORDS, read_table, spread
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TOPIC_RECORDS)
+    """The topic's records, spread over enough tasks for parsing."""
+    return spread(read_table(spark, data_dir, TOPIC_RECORDS))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
