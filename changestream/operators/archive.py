@@ -43,14 +43,16 @@ def row_key(namespace: Column, timestamp: Column, id_: Column) -> Column:
     return F.concat(F.lit("NS"), namespace, F.lit("_"), timestamp, F.lit("_"), id_)
 
 
-def archive_rows(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
+def archive_rows(records: DataFrame, keep=("partition", "offset"), validated: bool = False) -> DataFrame:
     """One archive row per record whose value is a strict JSON object,
     repeated deliveries included.  Columns: ``keep``, row_key, the seven
-    fields as text and ``write_ms`` (the record's ingest time, epoch ms)."""
+    fields as text and ``write_ms`` (the record's ingest time, epoch ms).
+    With ``validated`` the records are known to be strict objects already."""
     text = payload_text(records)
+    objects = records if validated else records.where(is_strict_object(text))
     # the parsed struct gets its own projection so that the parser runs once
     # per record, not once per field reference
-    parsed = records.where(is_strict_object(text)).select(
+    parsed = objects.select(
         *keep,
         F.unix_millis(F.col("timestamp")).alias("write_ms"),
         text.alias("_t"),

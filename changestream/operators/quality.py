@@ -21,8 +21,11 @@ def split_malformed(records: DataFrame, keep=("partition", "offset")) -> tuple[D
     Good records are those whose value is a strict JSON object; they pass on
     unchanged.  Rejects carry ``keep``, the ``value`` text and a ``reason``:
     'not_json' when the value does not parse, 'not_object' when it parses to
-    something other than an object."""
-    tagged = records.withColumn("_kind", strict_kind(payload_text(records)))
+    something other than an object.  A ``_kind`` column already holding
+    ``strict_kind`` of the value is reused."""
+    tagged = records
+    if "_kind" not in records.columns:
+        tagged = records.withColumn("_kind", strict_kind(payload_text(records)))
     good = tagged.where(F.col("_kind") == "object").drop("_kind")
     rejects = tagged.where(F.col("_kind") != "object").select(
         *keep, payload_text(tagged).alias("value"), F.col("_kind").alias("reason")

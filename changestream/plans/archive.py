@@ -11,7 +11,6 @@ from ..functions.text import utc_time_of_day
 from ..operators import archive as ar
 from ..operators.events import timed_events
 from ..operators.joins import with_display_label
-from ..session import fresh_path
 from ..sources.tables import ARCHIVE_CELLS, read_table
 from ..sources.warehouse import VersionedTable
 from . import common
@@ -63,8 +62,9 @@ def archive_scan_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the cell export to the newest version of every cell, written
-    as a new version of the compacted table, and return that version."""
-    table = VersionedTable(spark, fresh_path(spark, "archive_compact"))
+    as a new version of the compacted table (replacing the previous version
+    atomically for readers), and return that version."""
+    table = VersionedTable(spark, f"{common.tables_root(spark)}/archive_compacted")
     table.write(ar.compact_cells(_cells(spark, data_dir)))
     return table.read()
 
@@ -77,7 +77,7 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "version", "write_ms"
     )
     new = ar.latest_rows(ar.archive_rows(common.topic(spark, data_dir)))
-    table = VersionedTable(spark, fresh_path(spark, "archive_merge"))
+    table = VersionedTable(spark, f"{common.tables_root(spark)}/archive_merged")
     table.write(ar.merge_archive(old, new))
     return table.read()
 

@@ -20,11 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import archive as ar
 from ..operators import reports
-from ..operators.events import timed_events
+from ..functions.json import strict_kind
+from ..operators.events import payload_text, timed_events
 from ..operators.joins import label_counts, with_display_label
 from ..operators.quality import split_malformed
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import fresh_path
+from ..sources.tables import spread
 from .source import read_topic_stream
 
 WATERMARK = "1 minute"
@@ -138,9 +140,11 @@ def run_change_stream_processor(
 
 def archive_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A batch of topic records as (archive rows, rejects).  Archive rows are
-    already reduced to one per row key, carrying their ordering columns."""
+    already reduced to one per row key, carrying their ordering columns.
+    Persist ``batch`` first when both are written: each record is then
+    classified once."""
     good, rejects = split_malformed(batch)
-    rows = ar.latest_rows(ar.archive_rows(good))
+    rows = ar.latest_rows(ar.archive_rows(good, validated=True))
     return rows, rejects
 
 
@@ -161,13 +165,13 @@ def start_archive(
     quarantine_path = layout.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        tagged = spread(batch).withColumn("_kind", strict_kind(payload_text(batch))).persist()
         try:
-            rows, rejects = archive_batch(batch)
+            rows, rejects = archive_batch(tagged)
             rejects.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_COLUMN}={batch_id}")
             rows.write.mode("overwrite").parquet(f"{archive_path}/{BATCH_COLUMN}={batch_id}")
         finally:
-            batch.unpersist()
+            tagged.unpersist()
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
