@@ -51,9 +51,14 @@ def read_window_table(spark: SparkSession, path: str) -> DataFrame:
     raise ValueError(f"{path} holds neither a window struct nor window_start/window_end columns")
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the Parquet table at ``path``, replacing its content."""
-    df.write.mode("overwrite").parquet(path)
+def write_new(df: DataFrame, root: str) -> str:
+    """Write ``df`` as Parquet into a new folder under ``root`` and return
+    it.  Nothing existing is touched: a table is replaced by pointing its
+    name at the new folder, so readers switch over in one metadata step and
+    a failed write leaves the previous content in place."""
+    path = f"{root.rstrip('/')}/run={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
@@ -61,18 +66,28 @@ def ensure_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 
 
-def register_tables(spark: SparkSession, database: str, counts_path: str, anomalies_path: str) -> None:
+def point_table(spark: SparkSession, table: str, ddl: str | None, path: str) -> None:
+    """Make external table ``table`` read the Parquet folder ``path``,
+    creating it if absent.  Dropping an external table removes only its
+    metadata, never its files."""
+    schema = f"({ddl}) " if ddl else ""
+    if spark.catalog.tableExists(table.replace("`", "")):
+        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").first()
+        if kind is not None and kind[1].strip().upper() != "EXTERNAL":
+            raise RuntimeError(f"{table} is a {kind[1]} table; refusing to replace it")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} {schema}USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def register_tables(spark: SparkSession, database: str, counts_path: str, anomalies_path: str,
+                    location: str | None = None) -> None:
     """Create the database and the external counts and anomalies tables over
-    the stream outputs, if absent.  Safe to run repeatedly."""
-    ensure_database(spark, database, f"{counts_path.rsplit('/', 1)[0]}/_{database}.db")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{COUNTS_TABLE}` ({COUNTS_DDL}) "
-        f"USING parquet LOCATION '{counts_path}'"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{ANOMALIES_TABLE}` ({ANOMALIES_DDL}) "
-        f"USING parquet LOCATION '{anomalies_path}'"
-    )
+    the given folders (the stream outputs or a backfill), repointing them if
+    they exist.  Safe to run repeatedly."""
+    ensure_database(spark, database, location or f"{counts_path.rsplit('/', 2)[0]}/_{database}.db")
+    point_table(spark, f"`{database}`.`{COUNTS_TABLE}`", COUNTS_DDL, counts_path)
+    point_table(spark, f"`{database}`.`{ANOMALIES_TABLE}`", ANOMALIES_DDL, anomalies_path)
 
 
 def register_views(**frames: DataFrame) -> None:
@@ -81,9 +96,12 @@ def register_views(**frames: DataFrame) -> None:
         df.createOrReplaceTempView(name)
 
 
-def save_report(df: DataFrame, table: str) -> None:
-    """Save ``df`` as a managed table, replacing earlier content."""
-    df.write.mode("overwrite").saveAsTable(table)
+def save_report(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:
+    """Save ``df`` as table ``table``, replacing earlier content: the rows go
+    to a new folder under ``root`` and the table is pointed at it."""
+    path = write_new(df, root)
+    point_table(spark, table, None, path)
+    return path
 
 
 class VersionedTable:
