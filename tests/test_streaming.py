@@ -109,3 +109,23 @@ def test_stream_archive_matches_batch_and_replay(spark, tmp_path, topic_dir):
     assert again.count() == expected.count()
     rejects = jobs.read_batches(spark, layout.table("quarantine")).collect()
     assert [r.reason for r in rejects] == ["not_json"]
+
+
+def test_stream_enriched_activity_equals_batch_on_closed_windows(spark, tmp_path, topic_dir):
+    from changestream.operators import reports
+    from changestream.operators.joins import label_counts
+
+    labels = spark.createDataFrame([(0, "Main", None, "content"), (2, "User", "u", "user")],
+                                   "namespace int, label string, description string, type string")
+    layout = jobs.StreamLayout(str(tmp_path / "enriched"))
+    source = {"path": topic_dir, "glob": "topic_records.parquet"}
+    events = jobs.parsed_events(read_topic_stream(spark, **source))
+    jobs.await_all([jobs.start_enriched_activity(events, labels, layout, ONCE)])
+    streamed = jobs.read_batches(spark, layout.table("enriched_activity"))
+    records = spark.read.parquet(f"{topic_dir}/topic_records.parquet")
+    ev = timed_events(records, ("namespace",))
+    cut = ev.agg(F.max("event_time") - F.expr("INTERVAL 1 MINUTE")).first()[0]
+    batch = reports.rank_activity(label_counts(namespace_counts(ev), labels)).where(
+        F.col("window_end") <= F.lit(cut)).select(*streamed.columns)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
