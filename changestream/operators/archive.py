@@ -58,20 +58,31 @@ def archive_rows(records: DataFrame, keep=("partition", "offset"), validated: bo
         text.alias("_t"),
         F.from_json(text, text_fields_schema(EVENT_FIELDS)).alias("_e"),
     )
-    fields = {}
-    for name in EVENT_FIELDS:
-        value = exact_number_text(F.col(f"_e.{name}"), F.col("_t"), name)
-        if name == "timestamp":
-            value = F.coalesce(value, F.col("write_ms").cast("string"))
-        else:
-            value = F.coalesce(value, F.lit(FIELD_DEFAULTS[name]))
-        fields[name] = value
-    rows = parsed.select(*keep, "write_ms", *[v.alias(k) for k, v in fields.items()])
+    texts = parsed.select(
+        *keep,
+        "write_ms",
+        *[exact_number_text(F.col(f"_e.{f}"), F.col("_t"), f).alias(f) for f in EVENT_FIELDS],
+    )
+    return with_row_key(apply_defaults(texts, F.col("write_ms")), keep)
+
+
+def apply_defaults(rows: DataFrame, ingest_ms: Column) -> DataFrame:
+    """Fill null fields: '' for id, type, title and user, 'false' for bot,
+    '0' for namespace and the ingest time (epoch ms) for timestamp.  Only
+    nulls are replaced; '0', '' and 'False' stay as given."""
+    filled = {name: F.coalesce(F.col(name), F.lit(default)) for name, default in FIELD_DEFAULTS.items()}
+    filled["timestamp"] = F.coalesce(F.col("timestamp"), ingest_ms.cast("string"))
+    return rows.withColumns(filled)
+
+
+def with_row_key(rows: DataFrame, keep=()) -> DataFrame:
+    """Add ``row_key`` from the defaulted namespace, timestamp and id."""
+    others = [c for c in rows.columns if c not in (*keep, *EVENT_FIELDS)]
     return rows.select(
         *keep,
         row_key(F.col("namespace"), F.col("timestamp"), F.col("id")).alias("row_key"),
         *EVENT_FIELDS,
-        "write_ms",
+        *others,
     )
 
 

@@ -126,18 +126,23 @@ def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.orderBy(F.col("_ts").desc_nulls_last(), F.col("row_key")).drop("_ts")
 
 
-def overview(total_edits: DataFrame, archive_rows: DataFrame) -> DataFrame:
-    """One row: ``total_edits`` and the archive's ``total_events``,
-    ``bot_edits`` and ``human_edits`` (zeros on empty input)."""
-    split = archive_rows.agg(
+def bot_split(archive_rows: DataFrame, sample: int | None = None) -> DataFrame:
+    """One row: ``total_events``, ``bot_edits`` (bot exactly 'true') and
+    ``human_edits`` (the rest).  With ``sample`` only the first ``sample``
+    rows by key count, as a capped dashboard scan does."""
+    rows = ar.scan_first(archive_rows, sample) if sample else archive_rows
+    split = rows.agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_if(is_bot(F.col("bot"))).alias("bot_edits"),
     )
-    return total_edits.crossJoin(split).select(
-        "total_edits",
-        "total_events",
-        "bot_edits",
-        (F.col("total_events") - F.col("bot_edits")).alias("human_edits"),
+    return split.withColumn("human_edits", F.col("total_events") - F.col("bot_edits"))
+
+
+def overview(total_edits: DataFrame, archive_rows: DataFrame, sample: int | None = None) -> DataFrame:
+    """One row: ``total_edits`` beside the archive's bot split (zeros on
+    empty input).  Both sides are single-row aggregates."""
+    return total_edits.crossJoin(bot_split(archive_rows, sample)).select(
+        "total_edits", "total_events", "bot_edits", "human_edits"
     )
 
 
@@ -156,6 +161,5 @@ def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_stats_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline totals with the event and bot counts taken over only the
     first hundred archive rows by key, as a capped dashboard scan does."""
-    sample = ar.scan_first(_archive(spark, data_dir), SCAN_ROWS)
-    return overview(_twice_timed_events(spark, data_dir), sample)
+    return overview(_twice_timed_events(spark, data_dir), _archive(spark, data_dir), sample=SCAN_ROWS)
 
