@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import is_bot
 from ..functions.text import utc_time_of_day
 from ..operators import archive as ar
-from ..operators.events import timed_events
+from ..operators.events import parse_events
 from ..operators.joins import with_display_label
 from ..sources.tables import ARCHIVE_CELLS, read_table
 from ..sources.warehouse import VersionedTable
@@ -148,9 +148,9 @@ def overview(total_edits: DataFrame, archive_rows: DataFrame, sample: int | None
 
 def _twice_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     # every timed event lies in two sliding windows, so the summed window
-    # counts are twice the timed events; count them directly
-    timed = timed_events(common.topic(spark, data_dir), ())
-    return timed.agg((F.count(F.lit(1)) * 2).alias("total_edits"))
+    # counts are twice the events with a timestamp; count them directly
+    stamps = parse_events(common.topic(spark, data_dir), ("timestamp",), keep=())
+    return stamps.agg((F.count("timestamp") * 2).alias("total_edits"))
 
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,17 @@ def test_edit_rate_spans_blocks(spark):
         F.timestamp_seconds(F.col("s")).alias("window_start"), "namespace", "change_count")
     got = sorted((int(r.window_start.timestamp()), r.total_edits) for r in reports.edit_rate(df).collect())
     assert got == [(day - 30, 2), (day, 5), (day + 30, 6), (3 * day, 2)]
+
+
+def test_reports_from_events_table_equal_raw(spark, tmp_path, data_root):
+    from changestream.plans import activity
+    from changestream.plans.events_table import build_events_table, timed_from_table
+
+    data_dir = f"{data_root}/odd"
+    path = build_events_table(spark, data_dir, str(tmp_path / "events"))
+    from_table = namespace_counts(timed_from_table(spark, path, ("namespace",)))
+    raw = activity.namespace_counts(spark, data_dir)
+    assert from_table.count() == raw.count() > 0
+    assert from_table.exceptAll(raw).count() == 0
+    users = user_counts(timed_from_table(spark, path, ("user",)))
+    assert users.exceptAll(activity.user_counts(spark, data_dir)).count() == 0
