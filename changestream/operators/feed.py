@@ -33,12 +33,3 @@ def decode_feed(lines: DataFrame, validate: bool = True) -> DataFrame:
         return data.where(valid)
     return data.withColumn("valid", valid)
 
-
-def to_topic_messages(payloads: DataFrame) -> DataFrame:
-    """Unkeyed topic messages, one per payload: ``key`` (null binary) and
-    ``payload`` text; ``value`` holds its UTF-8 bytes for a topic sink."""
-    return payloads.select(
-        "line_no",
-        F.lit(None).cast("binary").alias("key"),
-        "payload",
-    )

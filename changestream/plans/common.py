@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.events import timed_events
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
@@ -43,9 +42,3 @@ def tables_root(spark: SparkSession) -> str:
     """Where the batch jobs keep the tables the streams also write."""
     return f"{work_dir(spark)}/tables"
 
-
-def ordered(df: DataFrame, *cols) -> DataFrame:
-    return df.orderBy(*cols)
-
-
-__all__ = ["topic", "labels", "events", "counts", "users", "anomalies", "tables_root", "F"]

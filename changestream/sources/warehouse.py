@@ -129,8 +129,10 @@ class VersionedTable:
         row = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).select("version").first()
         return row[0] if row else None
 
-    def write(self, df: DataFrame) -> str:
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    def write(self, df: DataFrame, suffix: str = "") -> str:
+        """Write ``df`` as a new version and commit it; returns the version
+        name (``suffix`` is appended to it)."""
+        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{suffix}"
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
         record = self.spark.createDataFrame(
             [(version, int(time.time() * 1000))], "version string, committed_ms bigint"

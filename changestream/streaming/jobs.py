@@ -27,6 +27,7 @@ from ..operators.quality import split_malformed
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import fresh_path
 from ..sources.tables import spread
+from ..sources.warehouse import VersionedTable
 from .source import read_topic_stream
 
 WATERMARK = "1 minute"
@@ -148,10 +149,56 @@ def archive_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+_UPTO = "-upto-"
+
+
+def _covered_batch(version: str) -> int:
+    return int(version.split(_UPTO)[1])
+
+
+def _archive_inputs(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the compacted base (if any) and of every batch after it."""
+    base = VersionedTable(spark, f"{path}_compacted")
+    version = base.current_version()
+    try:
+        batches = spark.read.parquet(path)
+    except Exception as err:
+        if version is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        batches = None
+    if version is None:
+        return batches.drop(BATCH_COLUMN)
+    covered = _covered_batch(version)
+    rows = base.read()
+    if batches is not None:
+        rows = rows.unionByName(batches.where(F.col(BATCH_COLUMN) > covered).drop(BATCH_COLUMN))
+    return rows
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archive as one row per row key: across all batches, the record
-    with the latest (ingest time, partition, offset) wins."""
-    return ar.latest_rows(read_batches(spark, path)).select("row_key", *ar.EVENT_FIELDS)
+    """The archive as one row per row key: across the compacted base and all
+    later batches, the record with the latest (ingest time, partition,
+    offset) wins."""
+    return ar.latest_rows(_archive_inputs(spark, path)).select("row_key", *ar.EVENT_FIELDS)
+
+
+def compact_archive(spark: SparkSession, path: str) -> str:
+    """Fold the archive's batch folders into a new version of its compacted
+    base: one row per key with its ordering columns, covering every batch
+    written so far.  Readers switch to the new base in one step; batch
+    folders are left in place (those covered by the base may be removed
+    afterwards).  Returns the new version."""
+    batches = spark.read.parquet(path)
+    covered = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    base = VersionedTable(spark, f"{path}_compacted")
+    version = base.current_version()
+    new = batches.where(F.col(BATCH_COLUMN) <= covered)
+    if version is not None:
+        new = new.where(F.col(BATCH_COLUMN) > _covered_batch(version))
+    rows = new.drop(BATCH_COLUMN)
+    if version is not None:
+        rows = base.read().unionByName(rows)
+    return base.write(ar.latest_rows(rows), suffix=f"{_UPTO}{covered}")
 
 
 def start_archive(

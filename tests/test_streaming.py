@@ -129,3 +129,17 @@ def test_stream_enriched_activity_equals_batch_on_closed_windows(spark, tmp_path
         F.col("window_end") <= F.lit(cut)).select(*streamed.columns)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_compacted_archive_reads_the_same(spark, tmp_path, topic_dir):
+    layout = jobs.StreamLayout(str(tmp_path / "compact"))
+    source = {"path": topic_dir, "glob": "topic_records.parquet"}
+    jobs.await_all([jobs.start_archive(read_topic_stream(spark, **source), layout, ONCE)])
+    path = layout.table("archive")
+    before = jobs.read_archive(spark, path)
+    expected = sorted(before.collect())
+    jobs.compact_archive(spark, path)
+    assert sorted(jobs.read_archive(spark, path).collect()) == expected
+    # a second compaction with no new batches changes nothing
+    jobs.compact_archive(spark, path)
+    assert sorted(jobs.read_archive(spark, path).collect()) == expected
