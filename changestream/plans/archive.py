@@ -97,9 +97,9 @@ def recent_events_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.recent_by_namespace(_archive(spark, data_dir), RECENT_ROWS)
 
 
-def feed_projection(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def feed_projection(rows: DataFrame, labels: DataFrame, carry=()) -> DataFrame:
     """Display rows: time of day (UTC), title, user, namespace label, type and
-    a 'Bot' or 'Human' badge."""
+    a 'Bot' or 'Human' badge, plus the ``carry`` columns."""
     labelled = with_display_label(rows, labels, out="namespace_label")
     return labelled.select(
         "row_key",
@@ -109,6 +109,7 @@ def feed_projection(rows: DataFrame, labels: DataFrame) -> DataFrame:
         "namespace_label",
         "type",
         F.when(is_bot(F.col("bot")), F.lit("Bot")).otherwise(F.lit("Human")).alias("kind"),
+        *carry,
     )
 
 
@@ -120,9 +121,8 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest archived events as display rows, newest first."""
     newest = ar.recent_events(_archive(spark, data_dir), FEED_ROWS)
-    rows = feed_projection(newest, common.labels(spark, data_dir)).join(
-        newest.select("row_key", ar.numeric_timestamp(newest).alias("_ts")), "row_key"
-    )
+    newest = newest.withColumn("_ts", ar.numeric_timestamp(newest))
+    rows = feed_projection(newest, common.labels(spark, data_dir), carry=("_ts",))
     return rows.orderBy(F.col("_ts").desc_nulls_last(), F.col("row_key")).drop("_ts")
 
 
