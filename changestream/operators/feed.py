@@ -19,13 +19,15 @@ DATA_PREFIX = "data:"
 def decode_feed(lines: DataFrame, validate: bool = True) -> DataFrame:
     """Payloads of the ``data:`` lines.
 
-    ``lines`` has ``line_no`` and ``value``.  The payload is the text after
+    ``lines`` has ``value`` and, for captures, ``line_no`` (carried along
+    when present; a text stream has none).  The payload is the text after
     the prefix with outer Unicode white space removed.  With ``validate``
     only payloads that are strict JSON (of any kind) remain, as
     ``(line_no, payload)``; without it every data line remains, with a
     boolean ``valid``."""
+    position = ["line_no"] if "line_no" in lines.columns else []
     data = lines.where(F.col("value").startswith(DATA_PREFIX)).select(
-        "line_no",
+        *position,
         strip_unicode_ws(F.substring(F.col("value"), len(DATA_PREFIX) + 1, 1 << 30)).alias("payload"),
     )
     valid = strict_json_valid(F.col("payload"))

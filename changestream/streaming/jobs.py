@@ -232,6 +232,50 @@ def start_archive(
     return w.start()
 
 
+# ------------------------------------------------------------ feed capture
+
+
+def start_feed_publisher(
+    lines: DataFrame, layout: StreamLayout, topic: str, servers: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Decode a stream of captured feed lines and publish every valid
+    payload to the topic as an unkeyed message; invalid payloads go to the
+    ``feed_rejects`` table.  With ``servers`` the topic is a Kafka topic,
+    otherwise the ``topic`` table of ``layout`` (batch folders of key and
+    value, as the topic readers expect)."""
+    from ..operators.feed import decode_feed
+    from ..sources.feed import publish, topic_messages
+
+    decoded = decode_feed(lines, validate=False)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.where(~F.col("valid")).select("payload").write.mode("overwrite").parquet(
+                f"{layout.table('feed_rejects')}/{BATCH_COLUMN}={batch_id}"
+            )
+            good = batch.where(F.col("valid")).select("payload")
+            if servers:
+                publish(good, topic, servers=servers)
+            else:
+                messages = topic_messages(good).withColumn("topic", F.lit(topic))
+                messages.write.mode("overwrite").parquet(
+                    f"{layout.table('topic')}/{BATCH_COLUMN}={batch_id}"
+                )
+        finally:
+            batch.unpersist()
+
+    w = (
+        decoded.writeStream.queryName("feed_publisher")
+        .option("checkpointLocation", layout.checkpoint("feed_publisher"))
+        .foreachBatch(write)
+    )
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 # ------------------------------------------------------- enriched activity
 
 

@@ -143,3 +143,22 @@ def test_compacted_archive_reads_the_same(spark, tmp_path, topic_dir):
     # a second compaction with no new batches changes nothing
     jobs.compact_archive(spark, path)
     assert sorted(jobs.read_archive(spark, path).collect()) == expected
+
+
+def test_feed_publisher_stream(spark, tmp_path):
+    from changestream.sources.feed import read_capture_stream
+
+    capture = tmp_path / "capture"
+    capture.mkdir()
+    # a made-up capture: heartbeats, framing lines, good and bad payloads
+    (capture / "part1.txt").write_text(
+        ':ok\n\nevent: message\nid: [{"offset": 1}]\ndata: {"id": 1, "title": "Caf\\u00e9"}\n\n'
+        'data:{"id": 2}\ndata: {broken\nretry: 3000\ndata: \t{"id": 3}\r\n', encoding="utf-8")
+    layout = jobs.StreamLayout(str(tmp_path / "pub"))
+    jobs.await_all([jobs.start_feed_publisher(read_capture_stream(spark, str(capture)), layout, "wiki-changes",
+                                              trigger=ONCE)])
+    topic = jobs.read_batches(spark, layout.table("topic"))
+    payloads = sorted(bytes(r.value).decode("utf-8") for r in topic.collect())
+    assert payloads == ['{"id": 1, "title": "Caf\\u00e9"}', '{"id": 2}', '{"id": 3}']
+    assert all(r.key is None for r in topic.collect())
+    assert [r.payload for r in jobs.read_batches(spark, layout.table("feed_rejects")).collect()] == ["{broken"]
