@@ -21,7 +21,7 @@ FEED_ROWS = 20
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ar.archive_from_records(common.topic(spark, data_dir))
+    return ar.archive_from_records(common.topic(spark, data_dir, heavy=True))
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every strict-JSON-object record with defaults applied and its row key,
     before any upsert."""
-    return ar.archive_rows(common.topic(spark, data_dir)).drop("write_ms")
+    return ar.archive_rows(common.topic(spark, data_dir, heavy=True)).drop("write_ms")
 
 
 def event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     old = ar.from_cells(_cells(spark, data_dir), with_version=True).withColumnRenamed(
         "version", "write_ms"
     )
-    new = ar.latest_rows(ar.archive_rows(common.topic(spark, data_dir)))
+    new = ar.latest_rows(ar.archive_rows(common.topic(spark, data_dir, heavy=True)))
     table = VersionedTable(spark, f"{common.tables_root(spark)}/archive_merged")
     table.write(ar.merge_archive(old, new))
     return table.read()

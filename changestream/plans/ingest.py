@@ -30,7 +30,7 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that are not strict JSON objects to a quarantine
     table, with the reason, and return them; good records pass on."""
-    _, rejects = quality.split_malformed(common.topic(spark, data_dir))
+    _, rejects = quality.split_malformed(common.topic(spark, data_dir, heavy=True))
     path = fresh_path(spark, "quarantine")
     rejects.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
