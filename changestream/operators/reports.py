@@ -92,6 +92,36 @@ def _running_total(per_window: DataFrame, value: str) -> DataFrame:
     )
 
 
+def _previous_counts(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``_prev``: the namespace's count in its previous
+    window (0 for its first), computed per namespace and day block so that
+    no task holds a namespace's whole history.  Inside a block a lag finds
+    the previous window; the first window of a block takes the last count of
+    the namespace's nearest earlier block from a table of one row per
+    namespace and block."""
+    block = F.floor(F.unix_seconds(F.col("window_start")) / RATE_BLOCK_SECONDS)
+    blocked = counts.withColumn("_block", block)
+    in_block = Window.partitionBy("namespace", "_block").orderBy("window_start")
+    with_lag = blocked.withColumn("_lag", F.lag("change_count", 1).over(in_block))
+    last = blocked.groupBy("namespace", "_block").agg(
+        F.max_by("change_count", "window_start").alias("_last")
+    )
+    by_block = Window.partitionBy("namespace").orderBy("_block")
+    carried = last.select(
+        "namespace", "_block", F.lag("_last", 1, 0).over(by_block).alias("_carried")
+    )
+    joined = with_lag.join(
+        carried,
+        (with_lag["_block"] == carried["_block"]) & with_lag["namespace"].eqNullSafe(carried["namespace"]),
+    )
+    return joined.select(
+        with_lag["window_start"],
+        with_lag["namespace"],
+        with_lag["change_count"],
+        F.coalesce(F.col("_lag"), F.col("_carried")).alias("_prev"),
+    )
+
+
 def edit_rate(counts: DataFrame, carry_forward: bool = True) -> DataFrame:
     """Edit-rate series, one point per distinct ``window_start``.
 
@@ -104,10 +134,7 @@ def edit_rate(counts: DataFrame, carry_forward: bool = True) -> DataFrame:
         return counts.groupBy("window_start").agg(
             F.sum("change_count").cast("bigint").alias("total_edits")
         )
-    prev = Window.partitionBy("namespace").orderBy("window_start")
-    deltas = counts.withColumn(
-        "_delta", F.col("change_count") - F.lag("change_count", 1, 0).over(prev)
-    )
+    deltas = _previous_counts(counts).withColumn("_delta", F.col("change_count") - F.col("_prev"))
     per_window = deltas.groupBy("window_start").agg(F.sum("_delta").alias("_delta"))
     return _running_total(per_window, "_delta")
 

@@ -117,3 +117,14 @@ def test_reports_from_events_table_equal_raw(spark, tmp_path, data_root):
     assert from_table.exceptAll(raw).count() == 0
     users = user_counts(timed_from_table(spark, path, ("user",)))
     assert users.exceptAll(activity.user_counts(spark, data_dir)).count() == 0
+
+
+def test_edit_rate_carries_across_idle_days(spark):
+    # namespace 1 is idle for two whole days; its last count carries over
+    day = 86400
+    rows = [(10, 1, 4), (10, 2, 1), (day + 10, 2, 2), (3 * day + 10, 2, 5), (3 * day + 40, 1, 7),
+            (3 * day + 70, None, 3)]
+    df = spark.createDataFrame(rows, "s bigint, namespace bigint, change_count bigint").select(
+        F.timestamp_seconds(F.col("s")).alias("window_start"), "namespace", "change_count")
+    got = sorted((int(r.window_start.timestamp()), r.total_edits) for r in reports.edit_rate(df).collect())
+    assert got == [(10, 5), (day + 10, 6), (3 * day + 10, 9), (3 * day + 40, 12), (3 * day + 70, 15)]
