@@ -114,14 +114,11 @@ def late_drops(spark: SparkSession, source: dict, batch_records: DataFrame) -> D
     ev = timed_events(batch_records, ("namespace", "user"))
     closed_before = ev.agg(F.max("event_time") - F.expr("INTERVAL 1 MINUTE")).first()[0]
     streamed_counts = jobs.read_batches(spark, layout.table("windowed_counts"))
-    streamed_users = jobs.read_batches(spark, layout.table("anomalies"))
-    # the anomalies table keeps only flagged minutes, so compare full user
-    # counts against the flagged ones only where the stream flagged them
+    streamed_users = jobs.read_batches(spark, layout.table("user_counts"))
     ns = jobs.closed_window_drops(
         spark, namespace_counts(ev), streamed_counts, ["namespace"], "change_count", closed_before
     ).select(F.lit("namespace_counts").alias("branch"), "dropped")
-    flagged_batch = user_counts(ev).where(F.col("user_edit_count") > 5)
     us = jobs.closed_window_drops(
-        spark, flagged_batch, streamed_users, ["user"], "user_edit_count", closed_before
+        spark, user_counts(ev), streamed_users, ["user"], "user_edit_count", closed_before
     ).select(F.lit("user_anomalies").alias("branch"), "dropped")
     return ns.unionByName(us)

@@ -102,13 +102,29 @@ def start_namespace_counts(
 def start_user_anomalies(
     events: DataFrame, layout: StreamLayout, trigger: dict | None = None, echo: bool = False
 ) -> StreamingQuery:
-    """User-minutes above the threshold appended to ``anomalies`` as their
-    windows close; echoed to the console."""
-    flagged = detect_anomalies(user_counts(events, watermark=WATERMARK)).select(
-        "user", "window_start", "window_end", "user_edit_count", "anomaly"
-    )
-    writer = _batch_writer(layout.table("anomalies"), echo=echo)
-    return _start(flagged, "user_anomalies", layout, writer, trigger)
+    """Tumbling user-minute counts as their windows close: all of them are
+    appended to ``user_counts`` and those above the threshold, flagged, to
+    ``anomalies``, in the same micro-batch; the anomalies are echoed to the
+    console."""
+    counts = user_counts(events, watermark=WATERMARK)
+    counts_path = layout.table("user_counts")
+    anomalies_path = layout.table("anomalies")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(f"{counts_path}/{BATCH_COLUMN}={batch_id}")
+            flagged = detect_anomalies(batch).select(
+                "user", "window_start", "window_end", "user_edit_count", "anomaly"
+            )
+            target = f"{anomalies_path}/{BATCH_COLUMN}={batch_id}"
+            flagged.write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
+        if echo:
+            batch.sparkSession.read.parquet(target).show(20)
+
+    return _start(counts, "user_anomalies", layout, write, trigger)
 
 
 def start_pipeline(

@@ -162,3 +162,16 @@ def test_feed_publisher_stream(spark, tmp_path):
     assert payloads == ['{"id": 1, "title": "Caf\\u00e9"}', '{"id": 2}', '{"id": 3}']
     assert all(r.key is None for r in topic.collect())
     assert [r.payload for r in jobs.read_batches(spark, layout.table("feed_rejects")).collect()] == ["{broken"]
+
+
+def test_late_drop_report(spark, tmp_path):
+    from changestream.plans.streams import late_drops
+
+    src = str(tmp_path / "src")
+    _write_files(spark, src, LATE)
+    source = {"path": src, "glob": "*.parquet", "max_files_per_trigger": 1}
+    batch = spark.read.parquet(src).drop("batch")
+    got = {r.branch: r.dropped for r in late_drops(spark, source, batch).collect()}
+    # sliding windows: event 20 misses windows -30 and 0, event 100 misses 60;
+    # minutes: events 20 and 100 each miss their minute
+    assert got == {"namespace_counts": 3, "user_anomalies": 2}
