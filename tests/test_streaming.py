@@ -175,3 +175,29 @@ def test_late_drop_report(spark, tmp_path):
     # sliding windows: event 20 misses windows -30 and 0, event 100 misses 60;
     # minutes: events 20 and 100 each miss their minute
     assert got == {"namespace_counts": 3, "user_anomalies": 2}
+
+
+def test_dashboard_tables_match_batch(spark, tmp_path, topic_dir):
+    from changestream.operators import reports
+    from changestream.operators.archive import recent_events
+    from changestream.plans.archive import feed_projection, overview
+
+    labels = spark.createDataFrame([(0, "Main", None, "content")], "namespace int, label string, description string, type string")
+    layout = jobs.StreamLayout(str(tmp_path / "dash"))
+    source = {"path": topic_dir, "glob": "topic_records.parquet"}
+    jobs.await_all([jobs.start_namespace_counts(jobs.parsed_events(read_topic_stream(spark, **source)), layout, ONCE)])
+    jobs.await_all([jobs.start_dashboard(read_topic_stream(spark, **source), layout, labels, ONCE)])
+
+    counts = jobs.read_batches(spark, layout.table("windowed_counts"))
+    records = spark.read.parquet(f"{topic_dir}/topic_records.parquet")
+    archive = archive_from_records(records)
+    def table(name):
+        return spark.read.parquet(layout.table(f"dashboard/{name}"))
+
+    assert tuple(table("overview").first()) == tuple(overview(reports.total_edits(counts), archive).first())
+    assert sorted(table("rate_tail").collect()) == sorted(reports.rate_tail(reports.edit_rate(counts), 20).collect())
+    feed = feed_projection(recent_events(archive, 20), labels)
+    assert sorted(table("live_feed").collect()) == sorted(feed.collect())
+    top = table("top_current_namespaces").orderBy(F.col("change_count").desc(), F.col("namespace").asc_nulls_first())
+    assert [r.namespace for r in top.collect()] == [
+        r.namespace for r in reports.top_current(reports.latest_counts(counts), 8).collect()]
