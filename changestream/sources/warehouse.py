@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ ANOMALIES_DDL = (
 )
 
 
+def is_missing_folder(err: AnalysisException) -> bool:
+    """True when a read failed because the folder does not exist (or holds
+    no files to read yet)."""
+    return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def to_layout(df: DataFrame, layout: str = "flat") -> DataFrame:
     """``df`` (flat) in the requested layout: 'flat' or 'nested'."""
     if layout == "flat":
@@ -120,10 +127,11 @@ class VersionedTable:
         return f"{self.root}/_log"
 
     def current_version(self) -> str | None:
+        """The newest committed version, or None before the first commit."""
         try:
             log = self.spark.read.parquet(self._log())
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        except AnalysisException as err:
+            if is_missing_folder(err):
                 return None
             raise
         row = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).select("version").first()

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +31,7 @@ from ..operators.quality import split_malformed
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import fresh_path
 from ..sources.tables import spread
-from ..sources.warehouse import VersionedTable
+from ..sources.warehouse import VersionedTable, is_missing_folder
 from .source import read_topic_stream
 
 WATERMARK = "1 minute"
@@ -181,8 +182,8 @@ def _archive_inputs(spark: SparkSession, path: str) -> DataFrame:
     version = base.current_version()
     try:
         batches = spark.read.parquet(path)
-    except Exception as err:
-        if version is None or "PATH_NOT_FOUND" not in str(err):
+    except AnalysisException as err:
+        if version is None or not is_missing_folder(err):
             raise
         batches = None
     if version is None:
