@@ -62,3 +62,15 @@ def test_hot_key_counts_stay_exact(spark):
     users = user_counts(timed_events(records, ("user",)))
     hot = users.where(F.col("user") == "hotbot").agg(F.sum("user_edit_count")).first()[0]
     assert hot == 300
+
+
+def test_spread_only_redistributes_under_split_inputs(spark):
+    from changestream.sources.tables import spread
+
+    target = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=target * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == target
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
