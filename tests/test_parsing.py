@@ -72,3 +72,10 @@ def test_decode_feed(spark):
     assert all_rows == {4: ('{"id": 1}', True), 5: ('{"id": 2}', True), 6: ('{"id": 3}', True),
                         7: ("{broken", False), 10: ("[1, 2]", True), 11: ("", False)}
     assert sorted(r.line_no for r in decode_feed(df).collect()) == [4, 5, 6, 10]
+
+
+def test_decode_feed_strips_unicode_white_space(spark):
+    lines = ["data: {\"id\": 1}　", "data: [1] ", "data: {\"t\": \"a b\"}\t\r"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, value string")
+    got = {r.line_no: (r.payload, r.valid) for r in decode_feed(df, validate=False).collect()}
+    assert got == {0: ('{"id": 1}', True), 1: ("[1]", True), 2: ('{"t": "a b"}', True)}
