@@ -79,3 +79,12 @@ def test_decode_feed_strips_unicode_white_space(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, value string")
     got = {r.line_no: (r.payload, r.valid) for r in decode_feed(df, validate=False).collect()}
     assert got == {0: ('{"id": 1}', True), 1: ("[1]", True), 2: ('{"t": "a b"}', True)}
+
+
+def test_late_arrivals_boundaries(spark):
+    from changestream.operators.quality import late_arrivals
+
+    payloads = [{"id": i, "timestamp": T0_MS} for i in range(4)] + [{"id": 9}]
+    ingest = [T0_MS + 60_000, T0_MS + 60_001, T0_MS - 5_000, T0_MS + 7_200_000, T0_MS + 999_999]
+    got = sorted((r.id, r.lateness_ms) for r in late_arrivals(topic_frame(spark, payloads, ingest_ms=ingest)).collect())
+    assert got == [(1, 60_001), (3, 7_200_000)]
