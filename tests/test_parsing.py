@@ -88,3 +88,12 @@ def test_late_arrivals_boundaries(spark):
     ingest = [T0_MS + 60_000, T0_MS + 60_001, T0_MS - 5_000, T0_MS + 7_200_000, T0_MS + 999_999]
     got = sorted((r.id, r.lateness_ms) for r in late_arrivals(topic_frame(spark, payloads, ingest_ms=ingest)).collect())
     assert got == [(1, 60_001), (3, 7_200_000)]
+
+
+def test_timestamp_unit_boundaries(spark):
+    from changestream.operators.quality import timestamp_unit
+
+    values = [None, 10**8 - 1, 10**8, 10**11 - 1, 10**11, 10**14 - 1, 10**14, -5]
+    df = spark.createDataFrame([(v,) for v in values], "ts bigint")
+    got = [r[0] for r in df.select(timestamp_unit(F.col("ts"))).collect()]
+    assert got == ["missing", "other", "seconds", "seconds", "milliseconds", "milliseconds", "other", "other"]
