@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from .tables import saved
 
 
+def _least(links: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour; written, so that Spark can split the
+    rows of a node with very many links when this is joined to them."""
+    return saved(links.groupBy("node").agg(F.min("root").alias("least")), "least")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node (``root``) that each ``node`` of ``links`` (a, b) can
     reach.  Nodes without a link have no row.
@@ -27,16 +33,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             return tree
         before = state
         both = tree.union(tree.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
+        least = _least(both)
         wide = (
             both.join(least, "node")
             .where("root > node")
             .select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
             .distinct()
         )
-        least = wide.groupBy("node").agg(F.min("root").alias("least"))
         tree = saved(
-            wide.join(least, "node")
+            wide.join(_least(wide), "node")
             .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
             .where("node <> root")
             .distinct(),

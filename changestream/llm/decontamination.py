@@ -127,7 +127,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, gram:
         docs.select("doc_id", "text").mapInArrow(search, f"doc_id long, n_words long, passages {PASSAGES}"), "searched"
     )
     candidates = searched.select("doc_id", F.explode("passages").alias("at")).select("doc_id", "at.*")
-    hits = saved(candidates.join(passages.select("passage", "length").distinct(), ["passage", "length"]), "hits")
+    different = saved(passages.select("passage", "length").distinct(), "passages")
+    hits = saved(candidates.join(different, ["passage", "length"]), "hits")
     words = hits.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "length"))).alias("hits")).select(
         "doc_id",
         F.expr(
@@ -136,9 +137,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, gram:
                 greatest(s.upto, cast(x.first + x.length as long)) as upto)).n"""
         ).alias("n_hit"),
     )
+    owners = saved(passages.select("passage", "length", "item_id").distinct(), "owners")
     items = (
         hits.select("doc_id", "passage", "length").distinct()
-        .join(passages.select("passage", "length", "item_id").distinct(), ["passage", "length"])
+        .join(owners, ["passage", "length"])
         .groupBy("doc_id")
         .agg(F.collect_set("item_id").alias("items"))
     )

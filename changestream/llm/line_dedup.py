@@ -62,7 +62,7 @@ def frequent_lines(batches: list[DataFrame], min_docs: int, fan_in: int = 3) ->
                     levels.append([])
                 levels[depth + 1].append(_stored(_merged(level)))
                 level.clear()
-    return _merged([run for level in levels for run in level]).where(F.col("n_docs") >= min_docs)
+    return _stored(_merged([run for level in levels for run in level]).where(F.col("n_docs") >= min_docs))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, n_batches: int = 4) -> DataFrame:

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .decontamination import contamination
 from .line_dedup import drop_repeated_lines
+from .mixing import mixing_plan
 from .passage_dedup import drop_repeated_passages
+from .quality import scored, train
+from .secrets import secret_spans
 from .simhash import near_duplicates
 from .span_dedup import drop_repeated_spans
+from .warc import archived
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,48 @@ def repeated_spans_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_spans(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    return mixing_plan(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "shards"
+    )
+
+
+#: A fifth of the documents never teach the classifier.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
+GOOD_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of them is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train(docs, read_table(spark, data_dir, "labels").where(f"not ({HELD_OUT})"))
+    return scored(docs, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and places of the secrets in every document."""
+    found = secret_spans(read_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s.decoded)
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind):
+        return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(written(plain), 256).alias("base_sha256"), written("spans").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its web archive holds it, in the order of the index."""
+    return archived(read_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "stretch", "position"
+    )

@@ -144,16 +144,21 @@ def _passages(kind: Windows) -> Callable:
 
 def _judged(paths: DataFrame, later_only: bool) -> DataFrame:
     """Paths that repeat in full (``repeated``) and those to cut further
-    (``open``): one of each content, where their key has several contents."""
+    (``open``): one of each content, where their key has several contents.
+
+    What is known of each content is written before it is joined to the
+    paths: Spark can then split the join's rows of a very common one."""
     place = F.struct("doc_id", "first")
-    contents = paths.groupBy("key", "path").agg(F.min(place).alias("lead"), F.max(place).alias("last"))
-    keys = paths.groupBy("key").agg((F.min("path") != F.max("path")).alias("branches"))
+    contents = saved(
+        paths.groupBy("key", "path").agg(F.min(place).alias("lead"), F.max(place).alias("last")), "contents"
+    )
+    branches = contents.groupBy("key").agg((F.count("*") > 1).alias("branches"))
+    contents = saved(contents.join(branches, "key").where("branches or lead <> last"), "contents")
     repeated = F.col("lead") != F.col("last")
     if later_only:
         repeated = repeated & (place != F.col("lead"))
     return (
         paths.join(contents, ["key", "path"])
-        .join(keys, "key")
         .select(
             "doc_id", "block", "first", "windows",
             repeated.alias("repeated"),
@@ -169,7 +174,7 @@ def repeated_windows(docs: DataFrame, kind: Windows) -> DataFrame:
     also occur elsewhere.  Documents without an id are not compared."""
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     paths = docs.mapInArrow(_whole_paths(kind), PATHS)
-    shared = paths.groupBy("key").count().where("count > 1").select("key")
+    shared = saved(paths.groupBy("key").count().where("count > 1").select("key"), "shared")
     judged = saved(_judged(saved(paths.join(shared, "key", "left_semi"), "paths"), kind.later_only), "repeats")
     found = [judged]
     listed = judged.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("open"))
