@@ -25,14 +25,16 @@ def _lines(text: str = "text") -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
 
 
-def _hashes(line: Column, min_chars: int) -> Column:
-    """Two independent hashes of a line without outer white space and with A-Z
-    lower-cased; null if it has fewer than ``min_chars`` characters."""
-    key = F.btrim(line, F.lit(WHITE_SPACE))
-    lower = F.translate(key, UPPER, LOWER)
-    return F.when(
-        F.length(key) >= min_chars,
-        F.struct(F.xxhash64(lower).alias("line"), F.xxhash64(F.lit(1), lower).alias("check")),
+def _hashes(min_chars: int) -> Column:
+    """Two independent hashes of each line without outer white space and with
+    A-Z lower-cased; null for lines of fewer than ``min_chars`` characters."""
+    stripped = F.transform(_lines(), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    keys = F.transform(stripped, lambda key: F.when(F.length(key) >= min_chars, F.translate(key, UPPER, LOWER)))
+    return F.transform(
+        keys,
+        lambda key: F.when(
+            key.isNotNull(), F.struct(F.xxhash64(key).alias("line"), F.xxhash64(F.lit(1), key).alias("check"))
+        ),
     )
 
 
@@ -74,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     one empty line), and adds n_lines (before) and n_dropped; columns of these
     names are replaced.  Each row counts as a document; one without an id
     counts too but loses nothing."""
-    hashes = F.array_distinct(F.array_compact(F.transform(_lines(), lambda line: _hashes(line, min_chars))))
+    hashes = F.array_distinct(F.array_compact(_hashes(min_chars)))
     held = saved(docs.select("doc_id", hashes.alias("lines")).where(F.size("lines") > 0), "lines")
     bounds = held.agg(F.percentile_approx("doc_id", [i / n_batches for i in range(1, n_batches)])).first()[0] or []
     number = sum([F.coalesce(F.col("doc_id") <= b, F.lit(True)).cast("int") for b in sorted(set(bounds))], F.lit(0))
@@ -86,9 +88,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(*LINE)).alias("__dropped"))
     )
-    kept = F.filter(
-        _lines(), lambda line: ~F.coalesce(F.array_contains("__dropped", _hashes(line, min_chars)), F.lit(False))
-    )
+    kept = F.array_compact(F.zip_with(
+        _lines(), _hashes(min_chars),
+        lambda line, key: F.when(~F.coalesce(F.array_contains("__dropped", key), F.lit(False)), line),
+    ))
     n_lines = F.size(_lines()).cast("long")
     return (
         docs.drop("n_lines", "n_dropped")
