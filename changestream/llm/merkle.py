@@ -3,7 +3,7 @@
 A fingerprint is a written-out Merkle tree.  A document consists of sections
 (ended by an empty line), these of paragraphs (lines), and these of phrases of
 a few words, which end where a word's hash says so: an edit moves no phrase
-border but its own.  Every node's hash covers the hashes below it, so equal
+border but those beside it.  Every node's hash covers the hashes below it, so equal
 roots mean equal texts, and only differing branches need to be compared.
 
 Written form: the root in 16 hex digits; each section as ``/`` and 8 digits,
@@ -25,6 +25,9 @@ IN_WORD = byte_class(WHITE_SPACE, inside=False)
 ROOT, NODE, PHRASE = 16, 8, 5
 #: One word in so many ends its phrase.
 PHRASE_WORDS = np.uint64(4)
+#: No phrase is longer than so many words, and the first words of a document
+#: are phrases of their own, so that short texts can be compared too.
+MOST_WORDS = 16
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _NEW_LINE = 10
 
@@ -37,9 +40,17 @@ def _digits(hashes: np.ndarray, count: int) -> np.ndarray:
 def trees(data: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The written tree of each text of a block (bytes and row offsets)."""
     sizes = np.diff(offsets)
-    starts, ends, _ = word_spans(data, offsets, IN_WORD)
+    starts, ends, rows = word_spans(data, offsets, IN_WORD)
     last_words = SpanHashes(data).of(starts, ends) % PHRASE_WORDS == 0
     line_ends = np.flatnonzero(data == _NEW_LINE)
+    number = np.arange(len(starts))
+    resets = np.zeros(len(starts) + 1, np.int64)
+    resets[1:][last_words] = number[last_words] + 1
+    for first in (rows, np.searchsorted(starts, line_ends)):
+        resets[first] = first
+    since = number - np.maximum.accumulate(resets[:-1])
+    last_words |= since % MOST_WORDS == MOST_WORDS - 1
+    last_words |= number - np.repeat(rows[:-1], np.diff(rows)) < MOST_WORDS
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
     empty = line_ends[~begins[line_ends] & (data[line_ends - 1] == _NEW_LINE)]

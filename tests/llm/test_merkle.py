@@ -38,6 +38,11 @@ def test_changes_are_located():
     assert 0.5 < likeness(tree(text), tree(text[: len(text) * 2 // 3] + made_up_text(3)[: len(text) // 3])) < 0.8
 
 
+def test_short_and_monotonous_texts_are_compared_too():
+    assert likeness(tree("one two three four"), tree("one two three five")) == 0.75
+    assert 0.6 < likeness(tree("same " * 300), tree("same " * 200 + "other " * 100)) < 0.75
+
+
 def test_columns_and_odd_rows(spark):
     rows = [(1, "a b", "a b", 7), (1, "a b", "a b", 7), (None, None, "x", None), (2, "", None, 7)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, other string, fingerprint int")
