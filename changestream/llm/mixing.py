@@ -155,7 +155,7 @@ def mixed(docs: DataFrame, n_shards: int = 16, seed: int = 42, **options) -> Dat
         docs.drop("shard")
         .join(taken, "doc_id")
         .select(*docs.drop("shard").columns, F.posexplode("__shards").alias("__copy", "shard"))
-        .repartition(F.col("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(64)))
+        .repartition("shard", "doc_id")
         .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "__copy"))
         .drop("__copy")
     )
