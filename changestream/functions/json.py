@@ -83,6 +83,12 @@ def _element_count(text: Column, suffix: str) -> Column:
     return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
 
 
+def _without_quirks(text: Column) -> Column:
+    """False for single-quoted names and raw control characters in strings."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"}).isNotNull()
+
+
 def strict_json_valid(text: Column) -> Column:
     """True when ``text`` is strict JSON of any kind with only white space
     around it; false otherwise (also for null)."""
@@ -90,7 +96,7 @@ def strict_json_valid(text: Column) -> Column:
     valid = (
         (_element_count(text, "]") == 1)
         & (_element_count(text, ",0]") == 2)
-        & (~needs_parser | F.try_parse_json(text).isNotNull())
+        & (~needs_parser | _without_quirks(text))
     )
     return F.coalesce(valid, F.lit(False))
 

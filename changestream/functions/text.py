@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 # space and the rest).
 _OUTER_UNICODE_WS = "(?U)^\\s+|\\s+$"
 
-# Largest magnitude in epoch milliseconds that still fits a microsecond
-# timestamp; larger values would overflow ``timestamp_millis``.
-MAX_EPOCH_MS = 9_223_372_036_854_775
+# Largest magnitude in epoch milliseconds that fits a microsecond timestamp and
+# leaves a day's room for the window around it.
+MAX_EPOCH_MS = 9_223_372_036_854_775 - 86_400_000
+
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def strip_unicode_ws(text: Column) -> Column:
@@ -36,10 +38,11 @@ def timestamp_to_epoch_ms(ts: Column) -> Column:
 
 
 def text_as_number(text: Column) -> Column:
-    """Text read as a number (double), null when it is not numeric.
+    """Text that spells a decimal number, as a double; else null ('NaN',
+    'Infinity' and '12d' too, which a cast would take).
 
     Used to order archived timestamps, which are stored as text."""
-    return text.try_cast("double")
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def utc_time_of_day(ms_text: Column) -> Column:
@@ -47,9 +50,9 @@ def utc_time_of_day(ms_text: Column) -> Column:
     when the text is not numeric.  Computed arithmetically so the result does
     not depend on the session time zone."""
     ms = text_as_number(ms_text)
-    secs = F.pmod(F.floor(ms / F.lit(1000)), F.lit(86400))
+    secs = F.floor(F.pmod(ms, F.lit(86_400_000.0)) / 1000)
     return F.when(
-        ms.isNotNull() & ~F.isnan(ms) & (F.abs(ms) < F.lit(1e18)),
+        ms.isNotNull() & (F.abs(ms) < F.lit(float("inf"))),
         F.format_string(
             "%02d:%02d:%02d",
             F.floor(secs / 3600).cast("int"),

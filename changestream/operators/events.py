@@ -23,8 +23,10 @@ def parse_events(
     Applies the lenient policy of ``functions.json``: one row per record,
     with null fields when the value is not a JSON object.  ``fields`` picks
     the event fields to parse and ``keep`` the record columns to carry."""
+    # One row is made from a list of one, so that the optimizer cannot move a
+    # later filter on a field below the parser, which would then run twice.
     parsed = records.select(
-        *keep, lenient_fields(payload_text(records), fields).alias("_e")
+        *keep, F.explode(F.array(lenient_fields(payload_text(records), fields))).alias("_e")
     )
     return parsed.select(*keep, *[F.col("_e")[f].alias(f) for f in fields])
 

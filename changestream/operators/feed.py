@@ -28,7 +28,7 @@ def decode_feed(lines: DataFrame, validate: bool = True) -> DataFrame:
     position = ["line_no"] if "line_no" in lines.columns else []
     data = lines.where(F.col("value").startswith(DATA_PREFIX)).select(
         *position,
-        strip_unicode_ws(F.substring(F.col("value"), len(DATA_PREFIX) + 1, 1 << 30)).alias("payload"),
+        strip_unicode_ws(F.expr(f"substring(value, {len(DATA_PREFIX) + 1})")).alias("payload"),
     )
     valid = strict_json_valid(F.col("payload"))
     if validate:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.json import lenient_fields, strict_kind
-from ..functions.text import MAX_EPOCH_MS, epoch_ms_to_timestamp
+from ..functions.text import epoch_ms_to_timestamp
 from .events import event_objects, payload_text
 
 # A record that reaches the topic more than this long after its event time is
@@ -35,7 +35,10 @@ def split_malformed(records: DataFrame, keep=("partition", "offset")) -> tuple[D
 
 def late_arrivals(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Records that reached the topic more than ``late_after_ms`` after their
-    event's timestamp, with the delay in milliseconds."""
+    event's timestamp, with the delay in milliseconds.
+
+    ``event_time`` is null for a timestamp beyond what a date can hold, and
+    ``lateness_ms`` where the delay exceeds a bigint."""
     parsed = records.select(
         "partition",
         "offset",
@@ -43,9 +46,9 @@ def late_arrivals(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Dat
         lenient_fields(payload_text(records), ("id", "timestamp")).alias("_e"),
     )
     event_ms = F.col("_e.timestamp")
-    in_range = event_ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS)
-    lateness = F.unix_millis(F.col("ingest_time")) - event_ms
-    return parsed.where(in_range & (lateness > late_after_ms)).select(
+    lateness = F.try_subtract(F.unix_millis(F.col("ingest_time")), event_ms)
+    late = (lateness > late_after_ms) | (lateness.isNull() & (event_ms < 0))
+    return parsed.where(late).select(
         "partition",
         "offset",
         F.col("_e.id").alias("id"),

@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.events import timed_events
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import work_dir
-from ..sources.tables import NAMESPACE_LABELS, TOPIC_RECORDS, read_table, spread
+from ..sources.tables import NAMESPACE_LABELS, TOPIC_RECORDS, read_table
 
 
-def topic(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
-    """The topic's records.  With ``heavy`` (strict validation, which costs
-    several times the lenient parse) an under-split scan is spread over the
-    cluster's parallelism first; for the light parse the extra shuffle costs
-    more than it saves."""
-    records = read_table(spark, data_dir, TOPIC_RECORDS)
-    return spread(records) if heavy else records
+def topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's records."""
+    return read_table(spark, data_dir, TOPIC_RECORDS)
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,12 +28,14 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the records that are not strict JSON objects to a quarantine
-    table, with the reason, and return them; good records pass on."""
-    _, rejects = quality.split_malformed(common.topic(spark, data_dir, heavy=True))
-    path = fresh_path(spark, "quarantine")
-    rejects.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Split the topic: records that are not strict JSON objects go to a
+    quarantine table, with the reason, the others unchanged to a table beside
+    it.  Returns the quarantine."""
+    good, rejects = quality.split_malformed(common.topic(spark, data_dir))
+    base = fresh_path(spark, "checked_topic")
+    good.write.mode("errorifexists").parquet(f"{base}/records")
+    rejects.write.mode("errorifexists").parquet(f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 def decode_feed_all(spark: SparkSession, data_dir: str) -> DataFrame:

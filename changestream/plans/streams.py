@@ -19,7 +19,8 @@ ONCE = {"availableNow": True}
 
 def topic_files(data_dir: str, max_files_per_trigger: int | None = None) -> dict:
     """Stream-source options for the topic table of a data folder."""
-    source = {"path": data_dir, "glob": f"{TOPIC_RECORDS}.parquet"}
+    # as a pattern, the name matches one file as well as a folder of files
+    source = {"path": f"{data_dir.rstrip('/')}/{{{TOPIC_RECORDS}.parquet}}"}
     if max_files_per_trigger:
         source["max_files_per_trigger"] = max_files_per_trigger
     return source

@@ -10,7 +10,7 @@ LABELS_DDL = "namespace INT, label STRING, description STRING, type STRING"
 def read_labels(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Read a headed label CSV.  The declared schema is the default; with
     ``infer_schema`` Spark infers the types from the file instead."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(header=True, multiLine=True, escape='"')
     if infer_schema:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(LABELS_DDL).csv(path)
@@ -23,7 +23,7 @@ def write_labels_csv(labels: DataFrame, path: str) -> None:
         labels.select("namespace", "label", "description", "type")
         .coalesce(1)
         .write.mode("errorifexists")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 

@@ -17,17 +17,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder by name."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` redistributed round-robin over the cluster's default parallelism
-    when its scan yields fewer partitions than that.
-
-    JSON parsing dominates the cost of these jobs; a table stored as a few
-    large row groups would otherwise be parsed by a few tasks while the other
-    cores idle.  Inputs that already split into enough partitions, as large
-    tables do, are returned unchanged, without a shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

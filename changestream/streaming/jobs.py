@@ -30,12 +30,13 @@ from ..operators.joins import label_counts, with_display_label
 from ..operators.quality import split_malformed
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import fresh_path
-from ..sources.tables import spread
 from ..sources.warehouse import VersionedTable, is_missing_folder
 from .source import read_topic_stream
 
 WATERMARK = "1 minute"
-BATCH_COLUMN = "batch_id"
+#: Every streaming query writes below a folder of its own, named by the id that
+#: its checkpoint keeps, so a new checkpoint never overwrites older batches.
+RUN_COLUMN, BATCH_COLUMN = "run", "batch_id"
 
 
 @dataclass(frozen=True)
@@ -56,19 +57,47 @@ class StreamLayout:
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written batch by batch, without the batch column."""
-    df = spark.read.parquet(path)
-    return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
+    """A table written batch by batch, without the columns of its folders."""
+    return spark.read.parquet(path).drop(RUN_COLUMN, BATCH_COLUMN)
 
 
-def _batch_writer(path: str, transform=None, echo: bool = False, truncate: bool = True):
+def _batch_path(batch: DataFrame, path: str, batch_id: int) -> str:
+    run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{path}/{RUN_COLUMN}={run}/{BATCH_COLUMN}={batch_id}"
+
+
+def _refuse_second_run(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Fails a new query's first batch if another one has filled the table:
+    windows counted again under a new checkpoint would stand there twice."""
+    if batch_id:
+        return
+    spark = batch.sparkSession
+    run = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    try:
+        others = spark.read.parquet(path).where(F.col(RUN_COLUMN) != run)
+    except AnalysisException as err:
+        if is_missing_folder(err):
+            return
+        raise
+    if not others.isEmpty():
+        raise RuntimeError(f"{path} holds the windows of another query; resume its checkpoint or start a new table")
+
+
+def _print_rows(df: DataFrame) -> None:
+    """All rows on the console, a few at a time."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _batch_writer(path: str, transform=None, echo: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        target = f"{path}/{BATCH_COLUMN}={batch_id}"
+        _refuse_second_run(batch, path, batch_id)
+        target = _batch_path(batch, path, batch_id)
         out.write.mode("overwrite").parquet(target)
         if echo:
-            written = batch.sparkSession.read.parquet(target)
-            written.show(20, truncate=truncate)
+            _print_rows(batch.sparkSession.read.parquet(target))
 
     return write
 
@@ -94,9 +123,9 @@ def start_namespace_counts(
     events: DataFrame, layout: StreamLayout, trigger: dict | None = None, echo: bool = False
 ) -> StreamingQuery:
     """Sliding-window namespace counts appended to ``windowed_counts`` (flat
-    window columns) as windows close; echoed to the console untruncated."""
+    window columns) as windows close; echoed to the console."""
     counts = namespace_counts(events, watermark=WATERMARK)
-    writer = _batch_writer(layout.table("windowed_counts"), echo=echo, truncate=False)
+    writer = _batch_writer(layout.table("windowed_counts"), echo=echo)
     return _start(counts, "namespace_counts", layout, writer, trigger)
 
 
@@ -112,18 +141,19 @@ def start_user_anomalies(
     anomalies_path = layout.table("anomalies")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        _refuse_second_run(batch, counts_path, batch_id)
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{counts_path}/{BATCH_COLUMN}={batch_id}")
+            batch.write.mode("overwrite").parquet(_batch_path(batch, counts_path, batch_id))
             flagged = detect_anomalies(batch).select(
                 "user", "window_start", "window_end", "user_edit_count", "anomaly"
             )
-            target = f"{anomalies_path}/{BATCH_COLUMN}={batch_id}"
+            target = _batch_path(batch, anomalies_path, batch_id)
             flagged.write.mode("overwrite").parquet(target)
         finally:
             batch.unpersist()
         if echo:
-            batch.sparkSession.read.parquet(target).show(20)
+            _print_rows(batch.sparkSession.read.parquet(target))
 
     return _start(counts, "user_anomalies", layout, write, trigger)
 
@@ -172,8 +202,14 @@ def archive_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 _UPTO = "-upto-"
 
 
-def _covered_batch(version: str) -> int:
-    return int(version.split(_UPTO)[1])
+def _not_covered(batches: DataFrame, version: str | None) -> DataFrame:
+    """The batches that a compacted version does not hold yet.  Its name lists
+    the last batch it covers of every run."""
+    for part in version.split(_UPTO)[1].split("_") if version else ():
+        run, _, last = part.rpartition(".")
+        if run:
+            batches = batches.where((F.col(RUN_COLUMN) != run) | (F.col(BATCH_COLUMN) > int(last)))
+    return batches
 
 
 def _archive_inputs(spark: SparkSession, path: str) -> DataFrame:
@@ -187,11 +223,10 @@ def _archive_inputs(spark: SparkSession, path: str) -> DataFrame:
             raise
         batches = None
     if version is None:
-        return batches.drop(BATCH_COLUMN)
-    covered = _covered_batch(version)
+        return batches.drop(RUN_COLUMN, BATCH_COLUMN)
     rows = base.read()
     if batches is not None:
-        rows = rows.unionByName(batches.where(F.col(BATCH_COLUMN) > covered).drop(BATCH_COLUMN))
+        rows = rows.unionByName(_not_covered(batches, version).drop(RUN_COLUMN, BATCH_COLUMN))
     return rows
 
 
@@ -204,21 +239,23 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def compact_archive(spark: SparkSession, path: str) -> str:
     """Fold the archive's batch folders into a new version of its compacted
-    base: one row per key with its ordering columns, covering every batch
-    written so far.  Readers switch to the new base in one step; batch
+    base: one row per key with its ordering columns, covering every batch but
+    the last of each run, which may still be in writing.  Readers switch to the
+    new base in one step; batch
     folders are left in place (those covered by the base may be removed
     afterwards).  Returns the new version."""
     batches = spark.read.parquet(path)
-    covered = batches.agg(F.max(BATCH_COLUMN)).first()[0]
+    newest = batches.groupBy(RUN_COLUMN).agg(F.max(BATCH_COLUMN)).collect()
+    covered = {run: last - 1 for run, last in newest}
     base = VersionedTable(spark, f"{path}_compacted")
     version = base.current_version()
-    new = batches.where(F.col(BATCH_COLUMN) <= covered)
-    if version is not None:
-        new = new.where(F.col(BATCH_COLUMN) > _covered_batch(version))
-    rows = new.drop(BATCH_COLUMN)
+    within = F.lit(False)
+    for run, last in covered.items():
+        within = within | ((F.col(RUN_COLUMN) == run) & (F.col(BATCH_COLUMN) <= last))
+    rows = _not_covered(batches, version).where(within).drop(RUN_COLUMN, BATCH_COLUMN)
     if version is not None:
         rows = base.read().unionByName(rows)
-    return base.write(ar.latest_rows(rows), suffix=f"{_UPTO}{covered}")
+    return base.write(ar.latest_rows(rows), suffix=_UPTO + "_".join(f"{run}.{last}" for run, last in sorted(covered.items())))
 
 
 def start_archive(
@@ -232,11 +269,11 @@ def start_archive(
     quarantine_path = layout.table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = spread(batch).withColumn("_kind", strict_kind(payload_text(batch))).persist()
+        tagged = batch.withColumn("_kind", strict_kind(payload_text(batch))).persist()
         try:
             rows, rejects = archive_batch(tagged)
-            rejects.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH_COLUMN}={batch_id}")
-            rows.write.mode("overwrite").parquet(f"{archive_path}/{BATCH_COLUMN}={batch_id}")
+            rejects.write.mode("overwrite").parquet(_batch_path(batch, quarantine_path, batch_id))
+            rows.write.mode("overwrite").parquet(_batch_path(batch, archive_path, batch_id))
         finally:
             tagged.unpersist()
         if after_batch is not None:

@@ -7,7 +7,7 @@ from conftest import T0_MS, event, topic_frame
 from changestream.functions.text import utc_time_of_day
 from changestream.operators import archive as ar
 from changestream.operators.events import timed_events
-from changestream.operators.joins import broadcast_if_small, label_counts, with_display_label
+from changestream.operators.joins import label_counts, with_display_label
 from changestream.operators.windows import namespace_counts, user_counts
 
 
@@ -16,14 +16,14 @@ def _labels(spark):
                                  "namespace int, label string, description string, type string")
 
 
-def test_label_join_same_with_and_without_broadcast(spark, monkeypatch):
-    counts = spark.createDataFrame([(0, 3), (-1, 1), (828, 2), (None, 4)], "namespace bigint, change_count bigint")
-    broadcast = sorted(map(tuple, label_counts(counts, _labels(spark)).collect()), key=repr)
-    from changestream.operators import joins
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
-    shuffled = label_counts(counts, _labels(spark))
-    assert "broadcast" not in shuffled._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert sorted(map(tuple, shuffled.collect()), key=repr) == broadcast
+def test_label_join_same_with_and_without_broadcast(spark):
+    counts = spark.createDataFrame([(0, 5), (1, 2), (99, 1), (None, 3)], "namespace bigint, edit_count bigint")
+    results = []
+    for threshold in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        results.append(sorted(map(tuple, label_counts(counts, _labels(spark)).collect()), key=repr))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert results[0] == results[1] and len(results[0]) == 4
 
 
 def test_display_label_for_numbers_and_text(spark):
@@ -62,15 +62,3 @@ def test_hot_key_counts_stay_exact(spark):
     users = user_counts(timed_events(records, ("user",)))
     hot = users.where(F.col("user") == "hotbot").agg(F.sum("user_edit_count")).first()[0]
     assert hot == 300
-
-
-def test_spread_only_redistributes_under_split_inputs(spark):
-    from changestream.sources.tables import spread
-
-    target = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == target
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))

@@ -3,9 +3,13 @@
 from pyspark.sql import functions as F
 
 from conftest import T0_MS, topic_frame
-from changestream.operators.events import event_objects, parse_events, with_bot_flag, with_event_time
+from changestream.functions.json import strict_json_valid
+from changestream.functions.text import text_as_number, utc_time_of_day
+from changestream.operators.events import event_objects, parse_events, timed_events, with_bot_flag, with_event_time
 from changestream.operators.feed import decode_feed
-from changestream.operators.quality import split_malformed, timestamp_unit_audit
+from changestream.operators.quality import late_arrivals, split_malformed, timestamp_unit_audit
+from changestream.operators.windows import namespace_counts
+from changestream.sources.labels import LABELS_DDL, labels_csv_roundtrip
 
 # Payload variants seen on live feeds; all made up for the test.
 GOOD = '{"id": 1, "type": "edit", "bot": true, "namespace": 0, "timestamp": %d, "extra": {"a": [1]}}' % T0_MS
@@ -97,3 +101,30 @@ def test_timestamp_unit_boundaries(spark):
     df = spark.createDataFrame([(v,) for v in values], "ts bigint")
     got = [r[0] for r in df.select(timestamp_unit(F.col("ts"))).collect()]
     assert got == ["missing", "other", "seconds", "seconds", "milliseconds", "milliseconds", "other", "other"]
+
+
+def test_strict_json_takes_repeated_names_and_apostrophes(spark):
+    texts = {'{"id":1,"id":2,"title":"O\'Neil"}': True, "{'id':1}": False, '{"a":"x\ty"}': False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in rows.select("t", strict_json_valid(F.col("t")).alias("ok")).collect()} == texts
+
+
+def test_only_decimal_numbers_are_numeric(spark):
+    texts = {"NaN": None, "Infinity": None, "12d": None, "": None, "12": 12.0, "-1.5e3": -1500.0, "1e30": 1e30}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", text_as_number(F.col("t")).alias("n"), utc_time_of_day(F.col("t")).alias("at"))
+    got = {r.t: r for r in rows.collect()}
+    assert {t: r.n for t, r in got.items()} == texts
+    assert got["1e30"]["at"] is not None and got["NaN"]["at"] is None and got["12"]["at"] == "00:00:00"
+
+
+def test_events_far_out_of_range_are_late_but_not_counted(spark):
+    records = topic_frame(spark, [{"timestamp": ms, "id": 1, "namespace": 0} for ms in (-10**17, -2**63, 2**63 - 1, 9_223_372_036_854_775)])
+    assert [r.event_time for r in late_arrivals(records).collect()] == [None, None]
+    assert namespace_counts(timed_events(records)).collect() == []
+
+
+def test_labels_survive_the_csv_file(spark, tmp_path):
+    rows = [(1, " Main ", 'a "quoted"\nline, and more', "x"), (2, "b", None, "y")]
+    labels = spark.createDataFrame(rows, LABELS_DDL)
+    assert sorted(map(tuple, labels_csv_roundtrip(spark, labels, str(tmp_path / "labels")).collect())) == rows

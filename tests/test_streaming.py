@@ -3,6 +3,7 @@ checkpoints, and agreement with the batch jobs on closed windows."""
 
 import os
 import time
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from conftest import T0_MS, event, secs, topic_frame
 from changestream.operators.archive import archive_from_records
 from changestream.operators.events import timed_events
 from changestream.operators.windows import namespace_counts
+from changestream.plans.streams import topic_files
 from changestream.streaming import jobs
 from changestream.streaming.source import read_topic_stream
 
@@ -93,6 +95,39 @@ def test_stream_equals_batch_on_closed_windows_and_restart(spark, tmp_path, topi
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+@dataclass(frozen=True)
+class NewCheckpoints(jobs.StreamLayout):
+    """The same tables, for queries that start from nothing."""
+
+    name: str = "new"
+
+    def checkpoint(self, name):
+        return f"{self.root}/{self.name}/{name}"
+
+
+def test_restart_reads_the_rest_of_a_topic_of_many_files(spark, tmp_path, topic_dir):
+    records = spark.read.parquet(f"{topic_dir}/topic_records.parquet").orderBy("timestamp")
+    folder = tmp_path / "topic" / "topic_records.parquet"
+    layout = jobs.StreamLayout(str(tmp_path / "streams"))
+    for part in ("offset < 100", "offset >= 100 and offset < 200", "offset >= 200"):
+        records.where(part).coalesce(1).write.mode("append").parquet(str(folder))
+        stream = read_topic_stream(spark, **topic_files(str(tmp_path / "topic")))
+        jobs.await_all([jobs.start_archive(stream, layout, ONCE)])
+    expected = archive_from_records(records)
+    got = jobs.read_archive(spark, layout.table("archive"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert spark.read.parquet(layout.table("archive")).select("run").distinct().count() == 1
+
+
+def test_counts_refuse_to_start_over_another_querys_windows(spark, tmp_path, topic_dir):
+    layout = jobs.StreamLayout(str(tmp_path / "streams"))
+    start = lambda where: jobs.start_namespace_counts(
+        jobs.parsed_events(read_topic_stream(spark, **topic_files(topic_dir))), where, ONCE)
+    jobs.await_all([start(layout)])
+    with pytest.raises(Exception, match="windows of another query"):
+        jobs.await_all([start(NewCheckpoints(layout.root))])
+
+
 def test_stream_archive_matches_batch_and_replay(spark, tmp_path, topic_dir):
     layout = jobs.StreamLayout(str(tmp_path / "archive"))
     source = {"path": topic_dir, "glob": "topic_records.parquet"}
@@ -101,12 +136,16 @@ def test_stream_archive_matches_batch_and_replay(spark, tmp_path, topic_dir):
     records = spark.read.parquet(f"{topic_dir}/topic_records.parquet")
     expected = archive_from_records(records)
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
-    # replay the same records through a fresh query into the same table
-    layout2 = jobs.StreamLayout(layout.root)
-    jobs.await_all([jobs.start_archive(
-        read_topic_stream(spark, **source), jobs.StreamLayout(str(tmp_path / "other")), ONCE)])
-    again = jobs.read_archive(spark, layout2.table("archive"))
-    assert again.count() == expected.count()
+    # replay a part of the records into the same table under a new checkpoint,
+    # before and after compaction
+    part = tmp_path / "part"
+    records.limit(40).write.parquet(str(part))
+    for name in ("second", "third"):
+        replay = read_topic_stream(spark, path=str(part))
+        jobs.await_all([jobs.start_archive(replay, NewCheckpoints(layout.root, name), ONCE)])
+        again = jobs.read_archive(spark, layout.table("archive"))
+        assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+        jobs.compact_archive(spark, layout.table("archive"))
     rejects = jobs.read_batches(spark, layout.table("quarantine")).collect()
     assert [r.reason for r in rejects] == ["not_json"]
 
