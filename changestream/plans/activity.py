@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..operators import reports
+from ..operators import pages, reports
 from ..operators.events import parse_events
 from ..operators.joins import label_counts, with_display_label
 from ..operators.windows import (
@@ -161,3 +161,9 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("user_edit_count") > ANOMALY_THRESHOLD).alias("flagged_minutes"),
         F.sum("bot_events").cast("bigint").alias("bot_events"),
     )
+
+
+def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most changed pages of every hour, with their editors and their
+    changes in the hour before."""
+    return pages.trending_pages(common.topic(spark, data_dir))
