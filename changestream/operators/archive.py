@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import EVENT_FIELDS, exact_number_text, is_strict_object, text_fields_schema
-from ..functions.text import base64_text, text_as_number
+from ..functions.text import base64_text, text_as_number, unbase64_text
 from .events import payload_text
 
 FAMILY = "event"
@@ -180,6 +180,56 @@ def merge_archive(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
+def missing_events(cells: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows of ``new_rows`` that the archive ``cells`` lack: all of a row
+    (``reason`` 'missing') or some of its fields ('partial').
+
+    Archived fields keep their values.  ``absent`` lists the columns to write,
+    ``write_ms`` the time to write them with."""
+    archived = from_cells(cells, with_version=True)
+    old = archived.select("row_key", "version", *[F.col(f).alias(f"_{f}") for f in EVENT_FIELDS])
+    absent = F.array_compact(F.array(*[F.when(F.col(f"_{f}").isNull(), F.lit(f"{FAMILY}:{f}")) for f in EVENT_FIELDS]))
+    return new_rows.join(old, "row_key", "left").where(F.size(absent) > 0).select(
+        "row_key",
+        F.when(F.col("version").isNull(), "missing").otherwise("partial").alias("reason"),
+        *[F.coalesce(f"_{f}", f).alias(f) for f in EVENT_FIELDS],
+        absent.alias("absent"),
+        "write_ms",
+    )
+
+
+def repair_cells(missing: DataFrame) -> DataFrame:
+    """The cells that complete the archive, from ``missing_events``."""
+    wanted = missing.select("row_key", F.explode("absent").alias("column"), F.col("write_ms").alias("version"), *EVENT_FIELDS)
+    value = F.coalesce(*[F.when(F.col("column") == f"{FAMILY}:{f}", F.col(f)) for f in EVENT_FIELDS])
+    return wanted.select("row_key", "column", value.alias("value"), "version")
+
+
+# One line of a bulk export: rows of cells, all texts in base64.
+EXPORT_SCHEMA = "Row array<struct<key: string, Cell: array<struct<column: string, `$`: string>>>>"
+
+
+def export_lines(cells: DataFrame) -> DataFrame:
+    """One JSON line (``value``) per row key with the newest version of its cells."""
+    cell = F.struct(base64_text(F.col("column")).alias("column"), base64_text(F.col("value")).alias("$"))
+    rows = compact_cells(cells).groupBy("row_key").agg(F.collect_list(cell).alias("Cell"))
+    row = F.struct(base64_text(F.col("row_key")).alias("key"), "Cell")
+    return rows.select(F.to_json(F.struct(F.array(row).alias("Row"))).alias("value"))
+
+
+def import_lines(lines: DataFrame) -> DataFrame:
+    """Event rows from the lines of a bulk export, in any order of lines and
+    cells.  Where several columns name a field, the least column name counts."""
+    rows = lines.select(F.explode(F.from_json("value", EXPORT_SCHEMA)["Row"]).alias("r"))
+    cells = F.transform("r.Cell", lambda c: F.struct(unbase64_text(c["column"]).alias("column"), unbase64_text(c["$"]).alias("value")))
+    decoded = rows.select(unbase64_text(F.col("r.key")).alias("row_key"), F.explode(F.array(cells)).alias("cells"))
+
+    def field(name):
+        return F.array_min(F.filter("cells", lambda c: cell_field(c["column"]) == name))["value"].alias(name)
+
+    return decoded.select("row_key", *[field(f) for f in EVENT_FIELDS])
+
+
 def numeric_timestamp(rows: DataFrame) -> Column:
     return text_as_number(F.col("timestamp"))
 

@@ -3,10 +3,10 @@ arrivals and the timestamp-unit audit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import lenient_fields, strict_kind
+from ..functions.json import is_strict_object, lenient_fields, strict_kind
 from ..functions.text import epoch_ms_to_timestamp
 from .events import event_objects, payload_text
 
@@ -33,6 +33,16 @@ def split_malformed(records: DataFrame, keep=("partition", "offset")) -> tuple[D
     return good, rejects
 
 
+def _lateness(ingest_time: Column, event_ms: Column) -> Column:
+    """Milliseconds from event to ingest; null where a bigint can't hold them."""
+    return F.try_subtract(F.unix_millis(ingest_time), event_ms)
+
+
+def _is_late(ingest_time: Column, event_ms: Column, late_after_ms: int) -> Column:
+    lateness = _lateness(ingest_time, event_ms)
+    return (lateness > late_after_ms) | (lateness.isNull() & (event_ms < 0))
+
+
 def late_arrivals(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Records that reached the topic more than ``late_after_ms`` after their
     event's timestamp, with the delay in milliseconds.
@@ -46,15 +56,13 @@ def late_arrivals(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Dat
         lenient_fields(payload_text(records), ("id", "timestamp")).alias("_e"),
     )
     event_ms = F.col("_e.timestamp")
-    lateness = F.try_subtract(F.unix_millis(F.col("ingest_time")), event_ms)
-    late = (lateness > late_after_ms) | (lateness.isNull() & (event_ms < 0))
-    return parsed.where(late).select(
+    return parsed.where(_is_late(F.col("ingest_time"), event_ms, late_after_ms)).select(
         "partition",
         "offset",
         F.col("_e.id").alias("id"),
         epoch_ms_to_timestamp(event_ms).alias("event_time"),
         "ingest_time",
-        lateness.alias("lateness_ms"),
+        _lateness(F.col("ingest_time"), event_ms).alias("lateness_ms"),
     )
 
 
@@ -79,3 +87,30 @@ def timestamp_unit_audit(records: DataFrame) -> DataFrame:
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     )
+
+
+def topic_health(records: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+    """Per partition and ingest hour: records, those whose value is not a strict
+    JSON object (``rejected``), and of the others those whose id an earlier
+    record has (``repeated``), those without an integer timestamp (``untimed``)
+    and those that came more than ``late_after_ms`` after their event (``late``).
+
+    Records are counted per id and hour first, so an id that very many records
+    share is a few rows when its first record is looked for."""
+    text = payload_text(records)
+    # made from a list of one so that the parser runs once for each record
+    event = F.when(is_strict_object(text), lenient_fields(text, ("id", "timestamp")))
+    parsed = records.select("partition", "offset", "timestamp", F.explode(F.array(event)).alias("e"))
+    event_ms = F.col("e.timestamp")
+    counts = parsed.groupBy(F.col("e.id").alias("id"), F.date_trunc("hour", "timestamp").alias("hour"), "partition").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("e").isNull()).alias("rejected"),
+        F.count_if(F.col("e").isNotNull() & event_ms.isNull()).alias("untimed"),
+        F.count_if(_is_late(F.col("timestamp"), event_ms, late_after_ms)).alias("late"),
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+    )
+    is_first = F.col("first") == F.min("first").over(Window.partitionBy("id"))
+    repeated = F.when(F.col("id").isNotNull(), F.col("records") - is_first.cast("int")).otherwise(0)
+    return counts.withColumn("repeated", repeated).groupBy("hour", "partition").agg(
+        *[F.sum(c).alias(c) for c in ("records", "rejected", "repeated", "untimed", "late")]
+    )

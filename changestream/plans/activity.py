@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..operators import pages, reports
+from ..operators.sessions import edit_sessions
 from ..operators.events import parse_events
 from ..operators.joins import label_counts, with_display_label
 from ..operators.windows import (
@@ -17,6 +18,7 @@ from ..operators.windows import (
     windowed,
 )
 from . import common
+from .tables import write_counts
 
 
 def namespace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,9 @@ def top_current_namespaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edit-rate series with idle namespaces carried forward."""
-    return reports.edit_rate(common.counts(spark, data_dir), carry_forward=True)
+    # the series reads the counts three times, the topic only once
+    counts = spark.read.parquet(write_counts(spark, data_dir))
+    return reports.edit_rate(counts, carry_forward=True)
 
 
 def edit_rate_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +171,8 @@ def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most changed pages of every hour, with their editors and their
     changes in the hour before."""
     return pages.trending_pages(common.topic(spark, data_dir))
+
+
+def user_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, runs of edits with gaps under a minute, with their peak rate."""
+    return edit_sessions(common.events(spark, data_dir, ("user",)))

@@ -118,3 +118,13 @@ USER_ACTIVITY_PROFILE_SQL = with_events(
         sum(bot_events)::BIGINT AS bot_events
     FROM user_minutes GROUP BY "user" """
 )
+
+USER_EDIT_SESSIONS_SQL = with_events(
+    """SELECT "user", epoch_ms(min(ms)) AS first_edit, epoch_ms(max(ms)) AS last_edit, count(*) AS edits, max(ahead) AS peak_edits_per_min
+    FROM (SELECT *, sum(opens) OVER (PARTITION BY "user" ORDER BY ms ROWS UNBOUNDED PRECEDING) AS session
+        FROM (SELECT "user", "timestamp" AS ms,
+                CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY "user" ORDER BY "timestamp") < 60000 THEN 0 ELSE 1 END AS opens,
+                count(*) OVER (PARTITION BY "user" ORDER BY "timestamp" RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING) AS ahead
+            FROM timed))
+    GROUP BY "user", session"""
+)

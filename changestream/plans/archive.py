@@ -11,6 +11,7 @@ from ..functions.text import utc_time_of_day
 from ..operators import archive as ar
 from ..operators.events import parse_events
 from ..operators.joins import with_display_label
+from ..session import fresh_path
 from ..sources.tables import ARCHIVE_CELLS, read_table
 from ..sources.warehouse import VersionedTable
 from . import common
@@ -82,6 +83,29 @@ def archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the topic's events that the archive lacks, wholly or in part, and
+    write the missing cells beside it; returns the repaired rows.
+
+    A reader takes both folders of cells together, in which nothing is then
+    left to repair."""
+    new = ar.latest_rows(ar.archive_rows(common.topic(spark, data_dir)))
+    base = fresh_path(spark, "archive_repair")
+    ar.missing_events(_cells(spark, data_dir), new).write.parquet(f"{base}/rows")
+    repaired = spark.read.parquet(f"{base}/rows")
+    ar.repair_cells(repaired).write.parquet(f"{base}/cells")
+    return repaired.drop("absent", "write_ms")
+
+
+def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the archive as JSON lines of base64 cells and restore the table of
+    events from those files alone."""
+    base = fresh_path(spark, "archive_import")
+    ar.export_lines(_cells(spark, data_dir)).write.text(f"{base}/export")
+    ar.import_lines(spark.read.text(f"{base}/export")).write.parquet(f"{base}/archive")
+    return spark.read.parquet(f"{base}/archive")
+
+
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most recent archived events."""
     return ar.recent_events(_archive(spark, data_dir), RECENT_ROWS)

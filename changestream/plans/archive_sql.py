@@ -102,3 +102,11 @@ OVERVIEW_STATS_SAMPLED_SQL = with_events_and_archive(
         (count(*) - count_if(bot = 'true'))::BIGINT AS human_edits
     FROM (SELECT * FROM archive ORDER BY row_key LIMIT 100)"""
 )
+
+_KEPT = ", ".join(f'coalesce(o."{f}", a."{f}") AS "{f}"' for f in _FIELDS)
+_INCOMPLETE = " OR ".join(f'o."{f}" IS NULL' for f in _FIELDS)
+
+ARCHIVE_REPAIR_SQL = with_archive(
+    f"""SELECT a.row_key, CASE WHEN o.row_key IS NULL THEN 'missing' ELSE 'partial' END AS reason, {_KEPT}
+    FROM archive a LEFT JOIN ({_cells_to_rows(_EXACT_FIELD)}) o USING (row_key) WHERE {_INCOMPLETE}"""
+)

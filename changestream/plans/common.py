@@ -39,6 +39,10 @@ def anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tables_root(spark: SparkSession) -> str:
-    """Where the batch jobs keep the tables the streams also write."""
+    """Where streams and reports keep their tables."""
     return f"{work_dir(spark)}/tables"
 
+
+def backfill_root(spark: SparkSession) -> str:
+    """Where counts and anomalies computed as a batch are kept."""
+    return f"{work_dir(spark)}/backfill"

@@ -12,13 +12,11 @@ from ..operators.events import parse_events as parse_records
 from ..operators.events import with_bot_flag, with_event_time
 from ..operators.feed import decode_feed
 from ..session import fresh_path
-from ..sources.feed import publish
+from ..sources.feed import TOPIC, publish
 from ..sources.labels import labels_csv_roundtrip
 from ..sources.tables import FEED_LINES, read_table
 from . import common
 
-TOPIC = "wiki-changes"
-
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record as the seven typed fields, ``is_bot`` and
@@ -67,6 +65,12 @@ def timestamp_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.timestamp_unit_audit(common.topic(spark, data_dir))
 
 
+def topic_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, rejects, repeats, untimed and late events of the topic, per
+    partition and hour of ingest."""
+    return quality.topic_health(common.topic(spark, data_dir))
+
+
 def labels_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the label dimension as a headed CSV file and read it back with
     inferred types."""

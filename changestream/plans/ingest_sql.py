@@ -42,3 +42,23 @@ TIMESTAMP_UNIT_AUDIT_SQL = with_events(
 )
 
 LABELS_CSV_SQL = "SELECT namespace::INTEGER AS namespace, label, description, type FROM namespace_labels"
+
+TOPIC_HEALTH_REPORT_SQL = r"""
+WITH checked AS (
+    SELECT *, CASE WHEN json_valid(decode(value)) AND regexp_matches(decode(value), '^[ \t\n\r]*\{') THEN decode(value) END AS j
+    FROM topic_records
+),
+fields AS (
+    SELECT *,
+        CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN j ->> '$.id' END AS id,
+        CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(j ->> '$.timestamp' AS BIGINT) END AS event_ms
+    FROM checked
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") AS delivery FROM fields
+)
+SELECT date_trunc('hour', "timestamp") AS hour, "partition", count(*) AS records, count_if(j IS NULL) AS rejected,
+    count_if(id IS NOT NULL AND delivery > 1) AS repeated, count_if(j IS NOT NULL AND event_ms IS NULL) AS untimed,
+    count_if(epoch_ms("timestamp") - event_ms > 60000) AS late
+FROM numbered GROUP BY ALL
+"""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators.events import timed_events
 from ..operators.windows import namespace_counts, user_counts
+from ..sources import warehouse
 from ..sources.tables import TOPIC_RECORDS
-from ..streaming import jobs
+from ..streaming import dashboard, jobs
 from ..streaming.source import read_topic_stream
 from . import common
 
@@ -78,6 +79,20 @@ def stream_counts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_batches(spark, layout.table("windowed_counts"))
 
 
+def stream_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both count streams, declare the external tables over their output and
+    report what each table holds."""
+    layout = jobs.StreamLayout.fresh(spark)
+    jobs.await_all(jobs.start_pipeline(_records(spark, data_dir), layout, ONCE, echo=False))
+    # each layout has a database of its own, so existing tables are not touched
+    database = f"wiki_streams_{layout.root.rsplit('/', 1)[1]}"
+    warehouse.declare_tables(
+        spark, database, f"{layout.root}/{database}.db",
+        layout.table(warehouse.COUNTS_TABLE), layout.table(warehouse.ANOMALIES_TABLE),
+    )
+    return warehouse.describe_tables(spark, database)
+
+
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the keyed archive from the topic as a stream and return it."""
     layout = jobs.StreamLayout.fresh(spark)
@@ -94,15 +109,47 @@ def stream_enriched_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_batches(spark, layout.table("enriched_activity"))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the counts and the archive from the topic and refresh the
-    dashboard tables after each batch; returns the headline totals."""
+def _dashboard(spark: SparkSession, data_dir: str) -> jobs.StreamLayout:
     layout = jobs.StreamLayout.fresh(spark)
-    labels = common.labels(spark, data_dir)
-    events = jobs.parsed_events(_records(spark, data_dir))
-    jobs.await_all([jobs.start_namespace_counts(events, layout, ONCE)])
-    jobs.await_all([jobs.start_dashboard(_records(spark, data_dir), layout, labels, ONCE)])
-    return spark.read.parquet(layout.table("dashboard/overview"))
+    queries = [
+        jobs.start_namespace_counts(jobs.parsed_events(_records(spark, data_dir)), layout, ONCE),
+        jobs.start_archive(_records(spark, data_dir), layout, ONCE),
+    ]
+    dashboard.keep_dashboard(spark, layout, common.labels(spark, data_dir), queries)
+    return layout
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the counts and the archive from the topic and, beside them, refresh
+    the dashboard tables every 8 seconds; returns the headline totals."""
+    return dashboard.dashboard_table(spark, _dashboard(spark, data_dir), "overview_stats").read()
+
+
+def stream_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the dashboard tables from the streams over the whole topic and return
+    them as one.  What differs from the tables computed in one go from all
+    counts and the archive is written to the table ``differences``."""
+    layout = _dashboard(spark, data_dir)
+    kept = dashboard.as_items(dashboard.read_dashboard(spark, layout))
+    computed = dashboard.as_items(dashboard.batch_tables(
+        jobs.read_batches(spark, layout.table(warehouse.COUNTS_TABLE)),
+        jobs.read_archive(spark, layout.table("archive")),
+        common.labels(spark, data_dir),
+    ))
+    dashboard.dashboard_table(spark, layout, "differences").write(dashboard.differences(kept, computed))
+    return kept
+
+
+def compacted_archive(spark: SparkSession, layout: jobs.StreamLayout) -> DataFrame:
+    """Fold the batches of a stream archive into one version and return the
+    archive, which must read as before."""
+    path = layout.table("archive")
+    before = jobs.read_archive(spark, path)
+    jobs.compact_archive(spark, path)
+    after = jobs.read_archive(spark, path)
+    if not warehouse.same_rows(before, after):
+        raise RuntimeError(f"{path} reads differently after compaction")
+    return after
 
 
 def late_drops(spark: SparkSession, source: dict, batch_records: DataFrame) -> DataFrame:

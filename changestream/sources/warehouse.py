@@ -97,6 +97,37 @@ def register_tables(spark: SparkSession, database: str, counts_path: str, anomal
     point_table(spark, f"`{database}`.`{ANOMALIES_TABLE}`", ANOMALIES_DDL, anomalies_path)
 
 
+def declare_tables(spark: SparkSession, database: str, location: str, counts_path: str, anomalies_path: str) -> None:
+    """Create the database and the external counts and anomalies tables over the
+    folders that the streams append to.  What exists stays as it is."""
+    ensure_database(spark, database, location)
+    for name, ddl, path in ((COUNTS_TABLE, COUNTS_DDL, counts_path), (ANOMALIES_TABLE, ANOMALIES_DDL, anomalies_path)):
+        # files are looked up below the folders of runs and batches, whose names
+        # would otherwise show as columns
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl}) USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+        )
+
+
+def describe_tables(spark: SparkSession, database: str) -> DataFrame:
+    """What the counts and anomalies tables hold now: columns, rows, first and
+    last window, and the sum of their counts."""
+    reports = []
+    for name, count in ((COUNTS_TABLE, "change_count"), (ANOMALIES_TABLE, "user_edit_count")):
+        spark.catalog.refreshTable(f"`{database}`.`{name}`")
+        table = spark.table(f"`{database}`.`{name}`")
+        reports.append(table.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(",".join(table.columns)).alias("columns"),
+            F.count("*").alias("row_count"),
+            F.min("window_start").alias("first_window"),
+            F.max("window_start").alias("last_window"),
+            F.coalesce(F.sum(count), F.lit(0)).alias("total"),
+        ))
+    return reports[0].unionByName(reports[1])
+
+
 def register_views(**frames: DataFrame) -> None:
     """Expose DataFrames to SQL under the given names."""
     for name, df in frames.items():
@@ -111,6 +142,16 @@ def save_report(spark: SparkSession, df: DataFrame, table: str, root: str) -> st
     return path
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows in any order, by their number and
+    the sum of their hashes."""
+
+    def digest(df):
+        return df.agg(F.count("*"), F.sum(F.xxhash64(*one.columns).cast("decimal(38,0)"))).first()
+
+    return digest(one) == digest(other)
+
+
 class VersionedTable:
     """A Parquet table replaced atomically by writing whole new versions.
 
@@ -137,11 +178,14 @@ class VersionedTable:
         row = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).select("version").first()
         return row[0] if row else None
 
-    def write(self, df: DataFrame, suffix: str = "") -> str:
+    def write(self, df: DataFrame, suffix: str = "", check=None) -> str:
         """Write ``df`` as a new version and commit it; returns the version
-        name (``suffix`` is appended to it)."""
+        name (``suffix`` is appended to it).  If ``check`` rejects the written
+        rows, the version before stays the current one."""
         version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{suffix}"
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
+        if check is not None and not check(self.spark.read.parquet(f"{self.root}/v={version}")):
+            raise RuntimeError(f"version {version} of {self.root} failed its check and is not used")
         record = self.spark.createDataFrame(
             [(version, int(time.time() * 1000))], "version string, committed_ms bigint"
         )

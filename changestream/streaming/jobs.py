@@ -1,6 +1,5 @@
 """Stream jobs: namespace counts and user anomalies (two queries over one
-parsed topic stream), the keyed archive, labelled activity, the dashboard
-refresh, and restart and lateness checks.
+parsed topic stream), the keyed archive, labelled activity, and lateness checks.
 
 Every sink is written from ``foreachBatch`` into a folder per micro-batch
 (``batch_id=N``) with overwrite, so a batch retried after a failure replaces
@@ -15,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,13 +23,12 @@ from ..operators import reports
 from ..functions.json import strict_kind
 from ..operators.events import payload_text, timed_events
 from ..operators.feed import decode_feed
-from ..plans.archive import feed_projection, overview
 from ..sources.feed import publish, topic_messages
-from ..operators.joins import label_counts, with_display_label
+from ..operators.joins import label_counts
 from ..operators.quality import split_malformed
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import fresh_path
-from ..sources.warehouse import VersionedTable, is_missing_folder
+from ..sources.warehouse import VersionedTable, is_missing_folder, same_rows
 from .source import read_topic_stream
 
 WATERMARK = "1 minute"
@@ -202,7 +200,20 @@ def archive_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 _UPTO = "-upto-"
 
 
-def _not_covered(batches: DataFrame, version: str | None) -> DataFrame:
+def covers(last: dict[str, int]) -> str:
+    """The end of a version's name: the last batch it covers of every run."""
+    return _UPTO + "_".join(f"{run}.{batch}" for run, batch in sorted(last.items()))
+
+
+def within(last: dict[str, int]) -> Column:
+    """True for rows of the batches up to the last one of their run."""
+    inside = F.lit(False)
+    for run, batch in last.items():
+        inside = inside | ((F.col(RUN_COLUMN) == run) & (F.col(BATCH_COLUMN) <= batch))
+    return inside
+
+
+def not_covered(batches: DataFrame, version: str | None) -> DataFrame:
     """The batches that a compacted version does not hold yet.  Its name lists
     the last batch it covers of every run."""
     for part in version.split(_UPTO)[1].split("_") if version else ():
@@ -226,7 +237,7 @@ def _archive_inputs(spark: SparkSession, path: str) -> DataFrame:
         return batches.drop(RUN_COLUMN, BATCH_COLUMN)
     rows = base.read()
     if batches is not None:
-        rows = rows.unionByName(_not_covered(batches, version).drop(RUN_COLUMN, BATCH_COLUMN))
+        rows = rows.unionByName(not_covered(batches, version).drop(RUN_COLUMN, BATCH_COLUMN))
     return rows
 
 
@@ -243,23 +254,22 @@ def compact_archive(spark: SparkSession, path: str) -> str:
     the last of each run, which may still be in writing.  Readers switch to the
     new base in one step; batch
     folders are left in place (those covered by the base may be removed
-    afterwards).  Returns the new version."""
+    afterwards).  The old version stays if the new one does not read back as the
+    rows that it replaces.  Returns the new version."""
     batches = spark.read.parquet(path)
     newest = batches.groupBy(RUN_COLUMN).agg(F.max(BATCH_COLUMN)).collect()
     covered = {run: last - 1 for run, last in newest}
     base = VersionedTable(spark, f"{path}_compacted")
     version = base.current_version()
-    within = F.lit(False)
-    for run, last in covered.items():
-        within = within | ((F.col(RUN_COLUMN) == run) & (F.col(BATCH_COLUMN) <= last))
-    rows = _not_covered(batches, version).where(within).drop(RUN_COLUMN, BATCH_COLUMN)
+    rows = not_covered(batches, version).where(within(covered)).drop(RUN_COLUMN, BATCH_COLUMN)
     if version is not None:
         rows = base.read().unionByName(rows)
-    return base.write(ar.latest_rows(rows), suffix=_UPTO + "_".join(f"{run}.{last}" for run, last in sorted(covered.items())))
+    folded = ar.latest_rows(rows)
+    return base.write(folded, suffix=covers(covered), check=lambda written: same_rows(folded, written))
 
 
 def start_archive(
-    records: DataFrame, layout: StreamLayout, trigger: dict | None = None, after_batch=None
+    records: DataFrame, layout: StreamLayout, trigger: dict | None = None
 ) -> StreamingQuery:
     """Upsert each micro-batch into the ``archive`` table by row key and
     write rejected values to ``quarantine``.  A failed write fails the batch;
@@ -276,8 +286,6 @@ def start_archive(
             rows.write.mode("overwrite").parquet(_batch_path(batch, archive_path, batch_id))
         finally:
             tagged.unpersist()
-        if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
 
     w = (
         records.writeStream.queryName("archive")
@@ -354,40 +362,6 @@ def start_enriched_activity(
     return _start(counts, "enriched_activity", layout, writer, trigger)
 
 
-# ------------------------------------------------------------- dashboard
-
-DASHBOARD_REFRESH = "8 seconds"
-
-
-def refresh_dashboard(spark: SparkSession, layout: StreamLayout, labels: DataFrame) -> None:
-    """Recompute the dashboard tables from the counts table and the archive:
-    headline totals, top current namespaces, the rate tail and the live feed."""
-    counts = read_batches(spark, layout.table("windowed_counts"))
-    archive = read_archive(spark, layout.table("archive"))
-    total = reports.total_edits(counts)
-    top = reports.top_current(reports.latest_counts(counts), 8)
-    out = {
-        "overview": overview(total, archive),
-        "top_current_namespaces": with_display_label(top, labels),
-        "rate_tail": reports.rate_tail(reports.edit_rate(counts), 20),
-        "live_feed": feed_projection(ar.recent_events(archive, 20), labels),
-    }
-    for name, df in out.items():
-        df.write.mode("overwrite").parquet(layout.table(f"dashboard/{name}"))
-
-
-def start_dashboard(
-    records: DataFrame, layout: StreamLayout, labels: DataFrame, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep the archive from the topic and refresh the dashboard tables after
-    every micro-batch, by default every 8 seconds.  Needs the counts table
-    kept by ``start_namespace_counts``."""
-    trigger = trigger or {"processingTime": DASHBOARD_REFRESH}
-    return start_archive(
-        records, layout, trigger, after_batch=lambda spark, _: refresh_dashboard(spark, layout, labels)
-    )
-
-
 # ----------------------------------------------------------- lateness
 
 

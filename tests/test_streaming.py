@@ -15,7 +15,8 @@ from changestream.operators.archive import archive_from_records
 from changestream.operators.events import timed_events
 from changestream.operators.windows import namespace_counts
 from changestream.plans.streams import topic_files
-from changestream.streaming import jobs
+from changestream.sources.warehouse import VersionedTable, same_rows
+from changestream.streaming import dashboard, jobs
 from changestream.streaming.source import read_topic_stream
 
 ONCE = {"availableNow": True}
@@ -216,27 +217,33 @@ def test_late_drop_report(spark, tmp_path):
     assert got == {"namespace_counts": 3, "user_anomalies": 2}
 
 
-def test_dashboard_tables_match_batch(spark, tmp_path, topic_dir):
-    from changestream.operators import reports
-    from changestream.operators.archive import recent_events
-    from changestream.plans.archive import feed_projection, overview
-
+def test_dashboard_follows_the_streams(spark, tmp_path, topic_dir):
     labels = spark.createDataFrame([(0, "Main", None, "content")], "namespace int, label string, description string, type string")
     layout = jobs.StreamLayout(str(tmp_path / "dash"))
-    source = {"path": topic_dir, "glob": "topic_records.parquet"}
-    jobs.await_all([jobs.start_namespace_counts(jobs.parsed_events(read_topic_stream(spark, **source)), layout, ONCE)])
-    jobs.await_all([jobs.start_dashboard(read_topic_stream(spark, **source), layout, labels, ONCE)])
+    dashboard.refresh_dashboard(spark, layout, labels)  # before any stream has written
+    assert tuple(dashboard.read_dashboard(spark, layout)["overview_stats"].first()) == (0, 0, 0, 0)
 
-    counts = jobs.read_batches(spark, layout.table("windowed_counts"))
     records = spark.read.parquet(f"{topic_dir}/topic_records.parquet")
-    archive = archive_from_records(records)
-    def table(name):
-        return spark.read.parquet(layout.table(f"dashboard/{name}"))
-
-    assert tuple(table("overview").first()) == tuple(overview(reports.total_edits(counts), archive).first())
-    assert sorted(table("rate_tail").collect()) == sorted(reports.rate_tail(reports.edit_rate(counts), 20).collect())
-    feed = feed_projection(recent_events(archive, 20), labels)
-    assert sorted(table("live_feed").collect()) == sorted(feed.collect())
-    top = table("top_current_namespaces").orderBy(F.col("change_count").desc(), F.col("namespace").asc_nulls_first())
-    assert [r.namespace for r in top.collect()] == [
-        r.namespace for r in reports.top_current(reports.latest_counts(counts), 8).collect()]
+    folder = str(tmp_path / "topic" / "topic_records.parquet")
+    for part in ("offset < 100", "offset >= 100 and offset < 200", "offset >= 200"):
+        records.where(part).coalesce(1).write.mode("append").parquet(folder)
+        source = topic_files(str(tmp_path / "topic"))
+        # the archive is filled before there are counts
+        jobs.await_all([jobs.start_archive(read_topic_stream(spark, **source), layout, ONCE)])
+        dashboard.refresh_dashboard(spark, layout, labels)
+        events = jobs.parsed_events(read_topic_stream(spark, **source))
+        jobs.await_all([jobs.start_namespace_counts(events, layout, ONCE)])
+        dashboard.refresh_dashboard(spark, layout, labels)
+        computed = dashboard.batch_tables(
+            jobs.read_batches(spark, layout.table("windowed_counts")), jobs.read_archive(spark, layout.table("archive")), labels)
+        kept = dashboard.as_items(dashboard.read_dashboard(spark, layout))
+        assert kept.count() > 50
+        assert dashboard.differences(kept, dashboard.as_items(computed)).collect() == []
+
+
+def test_failed_check_keeps_the_old_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.write(spark.range(3), check=lambda rows: same_rows(rows, spark.range(3)))
+    with pytest.raises(RuntimeError, match="failed its check"):
+        table.write(spark.range(4), check=lambda rows: same_rows(rows, spark.range(3)))
+    assert table.read().count() == 3
