@@ -4,7 +4,7 @@ import base64
 
 from pyspark.sql import functions as F
 
-from conftest import T0_MS, topic_frame
+from conftest import T0_MS, event, topic_frame
 from changestream.functions.json import EVENT_FIELDS
 from changestream.operators import archive as ar
 from changestream.sources.warehouse import VersionedTable
@@ -92,3 +92,27 @@ def test_versioned_table_replaces(spark, tmp_path):
     assert table.read().count() == 3
     table.write(spark.range(5))
     assert table.read().count() == 5
+
+
+def test_repair_leaves_nothing_to_repair(spark):
+    new = ar.latest_rows(ar.archive_rows(topic_frame(spark, [event(i, f"u{i}", 0, i) for i in range(4)])))
+    cells = ar.to_cells(new).withColumn("version", F.lit(1).cast("bigint"))
+    # one event is not archived, one lacks its title, one has another user
+    archived = cells.where("row_key not like '%\\_1' and not (row_key like '%\\_2' and column = 'event:title')").withColumn(
+        "value", F.expr("if(row_key like '%\\_3' and column = 'event:user', 'kept', value)"))
+    missing = ar.missing_events(archived, new)
+    assert sorted((r.id, r.reason, r.title, len(r.absent)) for r in missing.collect()) == [
+        ("1", "missing", "Page_1", 7), ("2", "partial", "Page_2", 1)]
+    repaired = archived.unionByName(ar.repair_cells(missing))
+    assert ar.missing_events(repaired, new).count() == 0
+    assert {r.id: r.user for r in ar.from_cells(repaired).collect()} == {"0": "u0", "1": "u1", "2": "u2", "3": "kept"}
+
+
+def test_export_restores_text_exactly(spark):
+    rows = [("k é", "event:title", " a\n\"b\" ", 1), ("k é", "event:title", "old", 0), ("k é", "event:user", "", 1),
+            ("k é", "event:user:x", "later name", 1), ("k é", "other", "ignored", 1), ("k2", "event:id", "7", 1)]
+    cells = spark.createDataFrame(rows, "row_key string, column string, value string, version bigint")
+    lines = ar.export_lines(cells)
+    assert lines.count() == 2
+    got = {r.row_key: (r.id, r.title, r.user, r.bot) for r in ar.import_lines(lines).collect()}
+    assert got == {"k é": (None, " a\n\"b\" ", "", None), "k2": ("7", None, None, None)}
