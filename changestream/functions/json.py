@@ -19,7 +19,7 @@ at the same place and hold one element; if text after the value started with
 ``,`` the first wrapper would hold two or more; anything else after the value
 makes both fail.  Counting only tokenizes the text.  The tokenizer behind it
 tolerates single quotes and raw control characters, so the few payloads that
-contain either are checked once more with the strict VARIANT parser.
+contain either are parsed once more with single quotes disallowed.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ EVENT_SCHEMA = StructType(
     ]
 )
 
+# Holds the text of a payload that the parser could not read in full.
+_CORRUPT = "_corrupt"
+
 # JSON white space: space, tab, line feed and carriage return.
 _JSON_WS = "[ \\t\\n\\r]*"
 
@@ -63,10 +66,14 @@ def event_schema(fields=EVENT_FIELDS) -> StructType:
 def lenient_fields(text: Column, fields=EVENT_FIELDS) -> Column:
     """Struct of the requested event fields under the lenient policy.
 
-    A payload that is not a JSON object gives a struct of nulls (or a null
-    struct for empty text); a field of the wrong type gives null for that
-    field only."""
-    return F.from_json(text, event_schema(fields))
+    A payload that is not a JSON object, truncated ones included, gives a null
+    struct or one of nulls; a field of the wrong type gives null for that field
+    only.  The parser keeps the fields it read before a payload breaks off
+    inside a nested value, so what it reports as corrupt is checked whole."""
+    schema = event_schema(fields).add(_CORRUPT, StringType())
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    whole = lambda e: e[_CORRUPT].isNull() | F.json_object_keys(e[_CORRUPT]).isNotNull()
+    return F.transform(F.array(parsed), lambda e: F.when(whole(e), e))[0]
 
 
 def lenient_is_object(text: Column) -> Column:
@@ -132,7 +139,19 @@ def text_fields_schema(fields) -> StructType:
 
 def exact_number_text(raw: Column, text: Column, field: str) -> Column:
     """``raw`` (a field as the string-typed parser renders it), except that a
-    number with a fraction or exponent is re-read from ``text`` so that its
-    decimal text is kept instead of a floating-point rendering."""
-    exact = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "string")
-    return F.when(raw.rlike(_FLOAT_TEXT), F.coalesce(exact, raw)).otherwise(raw)
+    number with a fraction or exponent is re-read from ``text`` and written as
+    a plain decimal without exponent or trailing zeros."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    exact = F.try_variant_get(value, "$", "string")
+    plain = F.when(F.schema_of_variant(value) == "DOUBLE", _plain_decimal(exact)).otherwise(exact)
+    return F.when(raw.rlike(_FLOAT_TEXT), F.coalesce(plain, raw)).otherwise(raw)
+
+
+def _plain_decimal(number: Column) -> Column:
+    """A number's text without exponent, up to 21 digits before the point;
+    numbers that are larger keep their text."""
+    small = F.abs(number.try_cast("double")) < 1
+    digits = F.when(small, number.try_cast("decimal(38,37)").cast("string")).otherwise(
+        number.try_cast("decimal(38,17)").cast("string")
+    )
+    return F.coalesce(F.regexp_replace(digits, "\\.?0+$", ""), number)

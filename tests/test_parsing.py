@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from conftest import T0_MS, topic_frame
 from changestream.functions.json import strict_json_valid
 from changestream.functions.text import text_as_number, utc_time_of_day
+from changestream.operators.archive import archive_rows
 from changestream.operators.events import event_objects, parse_events, timed_events, with_bot_flag, with_event_time
 from changestream.operators.feed import decode_feed
 from changestream.operators.quality import late_arrivals, split_malformed, timestamp_unit_audit
@@ -128,3 +129,18 @@ def test_labels_survive_the_csv_file(spark, tmp_path):
     rows = [(1, " Main ", 'a "quoted"\nline, and more', "x"), (2, "b", None, "y")]
     labels = spark.createDataFrame(rows, LABELS_DDL)
     assert sorted(map(tuple, labels_csv_roundtrip(spark, labels, str(tmp_path / "labels")).collect())) == rows
+
+
+def test_payloads_cut_off_inside_a_nested_value_have_no_fields(spark):
+    cut = '{"id": 1, "namespace": 2, "timestamp": %d, "user": {"a":' % T0_MS
+    records = topic_frame(spark, [cut, cut + " 1}}", '{"id": {"a": 1}, "namespace": 2, "user": 5} tail'])
+    rows = {r.offset: (r.id, r.namespace, r.user) for r in parse_events(records).collect()}
+    assert rows == {0: (None, None, None), 1: (1, 2, '{"a":1}'), 2: (None, 2, "5")}
+    assert namespace_counts(timed_events(records)).count() == 2
+
+
+def test_archived_numbers_are_plain_decimals(spark):
+    spelled = {"1.50": "1.5", "1e3": "1000", "1000.0": "1000", "-0": "0", "-1.25E2": "-125", "1.5e-6": "0.0000015",
+               "1e20": "1" + "0" * 20, "1500000099805.5": "1500000099805.5", '"1.50"': "1.50", '"1e3"': "1e3"}
+    records = topic_frame(spark, [f'{{"id": {number}}}' for number in spelled])
+    assert [r.id for r in archive_rows(records).orderBy("offset").collect()] == list(spelled.values())
