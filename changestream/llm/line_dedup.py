@@ -67,15 +67,17 @@ def frequent_lines(batches: list[DataFrame], min_docs: int, fan_in: int = 3) ->
     return _stored(_merged([run for level in levels for run in level]).where(F.col("n_docs") >= min_docs))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, n_batches: int = 4) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 40, min_docs: int = 5, n_batches: int = 4, counts: bool = True
+) -> DataFrame:
     """``docs`` without the lines of ``min_chars`` or more characters that at
     least ``min_docs`` documents hold, except in the largest such doc_id.
 
     Lines are compared without outer white space and with A-Z lower-cased.
     Keeps all columns, with the remaining lines as ``text`` (a null text is
-    one empty line), and adds n_lines (before) and n_dropped; columns of these
-    names are replaced.  Each row counts as a document; one without an id
-    counts too but loses nothing."""
+    one empty line), and with ``counts`` adds n_lines (before) and n_dropped,
+    which replace columns of these names.  Each row counts as a document; one
+    without an id counts too but loses nothing."""
     hashes = F.array_distinct(F.array_compact(_hashes(min_chars)))
     held = saved(docs.select("doc_id", hashes.alias("lines")).where(F.size("lines") > 0), "lines")
     bounds = held.agg(F.percentile_approx("doc_id", [i / n_batches for i in range(1, n_batches)])).first()[0] or []
@@ -93,14 +95,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
         lambda line, key: F.when(~F.coalesce(F.array_contains("__dropped", key), F.lit(False)), line),
     ))
     n_lines = F.size(_lines()).cast("long")
+    n_dropped = F.coalesce(n_lines - F.when(F.col("__kept").isNotNull(), F.size("__kept")), F.lit(0)).cast("long")
+    added = {"n_lines": n_lines, "n_dropped": n_dropped} if counts else {}
+    docs = docs.drop(*added)
+    text = F.when(F.col("__kept").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join("__kept", "\n"))
     return (
-        docs.drop("n_lines", "n_dropped")
-        .join(dropped, "doc_id", "left")
+        docs.join(dropped, "doc_id", "left")
         .withColumn("__kept", F.when(F.col("__dropped").isNotNull(), kept))
-        .withColumns({
-            "n_lines": n_lines,
-            "n_dropped": F.coalesce(n_lines - F.when(F.col("__kept").isNotNull(), F.size("__kept")), F.lit(0)).cast("long"),
-            "text": F.when(F.col("__kept").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join("__kept", "\n")),
-        })
-        .select(*docs.drop("n_lines", "n_dropped").columns, "n_lines", "n_dropped")
+        .withColumns(added | {"text": text})
+        .select(*docs.columns, *added)
     )

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -34,3 +36,28 @@ def test_each_stage_takes_effect(spark, tmp_path):
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in mix.collect()} <= set(clean) - {None}
     assert mix.columns == [*frame.columns, "shard"]
+
+
+CLASHING = ("n_lines", "n_dropped", "score", "fingerprint", "component_id", "n_hit", "items", "last", "line", "root", "copies", "size")
+
+
+def saved_tables(spark, path, docs, items=()):
+    docs.write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    spark.createDataFrame(list(items), "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    return str(path)
+
+
+def test_extra_columns_keep_their_values(spark, tmp_path):
+    rows = [(i, f"one two {i} " * 5 + "\n" + "the same long line " * 3, "en", "s", 9) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *[F.lit("as given").alias(c) for c in CLASHING])
+    mix = corpus_pipeline.run(spark, saved_tables(spark, tmp_path, docs))
+    assert mix.columns == [*docs.columns, "shard"]
+    rows = mix.select(*CLASHING).collect()
+    assert rows and {value for row in rows for value in row} == {"as given"}
+
+
+def test_no_documents(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.run(spark, saved_tables(spark, tmp_path, docs, [(1, "a b"), (None, None)])).collect() == []
