@@ -1,13 +1,14 @@
 """Mixing the sources of a corpus to target weights.
 
-Each source is dealt into blocks by a hash of its documents.  A splitting tree
-divides the blocks among the output shards: at every node the blocks of all
-sources are drawn, without replacement, into a left and a right half of exact
-sizes, so each source's share of a shard follows the multivariate
-hypergeometric distribution.  A source's blocks are then dealt to the shards
-in a permuted order by these numbers, and documents are shuffled within their
-shard alone.  All steps are DataFrame operations, and equal inputs give equal
-mixes.
+Each source is dealt into blocks by a hash of its documents, several for every
+output shard.  A splitting tree divides the number of blocks of each source
+among the shards: at every node a source's number is split in proportion to the
+shards on either side, so every shard gets its share of every source to within
+a block or two.  A source's blocks are then dealt to the shards in a permuted
+order by these numbers, and documents are shuffled within their shard alone.
+As documents fall into blocks at random, the words of a source vary from shard
+to shard as they would if all documents were shuffled together.  All steps are
+DataFrame operations, and equal inputs give equal mixes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 from .tables import saved
 
+#: Blocks of a source for each shard, at least.
+SHARD_BLOCKS = 32
+
+
 def word_count(text: str = "text") -> Column:
     """Number of words separated by ASCII white space; 0 for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -52,24 +57,45 @@ def targets(sizes: DataFrame, weights: tuple[float, ...], volume: float, most: f
     )
 
 
-def deal_blocks(blocks: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """``blocks`` (source, block, copy) with the ``shard`` each goes to.
+def shard_quotas(counts: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """How many blocks of each source every shard gets (source, shard, quota),
+    from the sources' numbers of blocks (source, quota).
 
-    A node of the splitting tree holds its blocks and a number of shards.  Its
-    left half gets the exact number of blocks that its shards call for, drawn
-    from all the node's blocks alike."""
-    dealt = blocks.withColumns({"shard": F.lit(0), "width": F.lit(n_shards)})
+    A node of the splitting tree holds a number of shards and a quota of each
+    source.  Its sources are laid end to end in a permuted order, and the left
+    half takes its part of every stretch; what does not divide goes over to the
+    next source, so that the halves' totals are exact too."""
+    quotas = counts.withColumns({"shard": F.lit(0), "width": F.lit(n_shards)})
     for depth in range((n_shards - 1).bit_length()):
-        node = Window.partitionBy("shard", "width")
-        drawn = F.row_number().over(node.orderBy(F.xxhash64(F.lit(seed), F.lit(depth), "source", "block", "copy"), "source", "block", "copy"))
-        left = F.floor(F.col("width") / 2).cast("int")
-        goes_left = F.col("drawn") * F.col("width") <= F.col("blocks") * left
-        dealt = dealt.withColumns({"drawn": drawn, "blocks": F.count("*").over(node)}).select(
-            "source", "block", "copy",
-            F.when(goes_left, F.col("shard")).otherwise(F.col("shard") + left).alias("shard"),
-            F.when(goes_left, left).otherwise(F.col("width") - left).alias("width"),
+        node = Window.partitionBy("shard", "width").orderBy(F.xxhash64(F.lit(seed), F.lit(depth), "source"), "source")
+        quotas = (
+            quotas.withColumns({"end": F.sum("quota").over(node), "half": F.expr("cast(width div 2 as int)")})
+            .withColumn("left", F.expr("end * half div width - (end - quota) * half div width"))
+            .selectExpr(
+                "source",
+                """inline(array(
+                    named_struct('quota', left, 'shard', shard, 'width', half),
+                    named_struct('quota', quota - left, 'shard', shard + half, 'width', width - half)))""",
+            )
+            .where("quota > 0")
         )
-    return dealt.drop("width")
+    return quotas.select("source", "shard", "quota")
+
+
+def deal_blocks(blocks: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """``blocks`` (source, block, copy) with the ``shard`` each goes to: a
+    source's blocks in a permuted order fill its quotas one after another."""
+    quotas = shard_quotas(blocks.groupBy("source").agg(F.count("*").alias("quota")), n_shards, seed)
+    filled = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    places = quotas.withColumn("end", filled).select(
+        F.col("source").alias("of"), "shard", F.explode(F.expr("sequence(end - quota + 1, end)")).alias("place")
+    )
+    permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "block", "copy"), "block", "copy")
+    return (
+        blocks.withColumn("drawn", F.row_number().over(permuted).cast("long"))
+        .join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("drawn") == F.col("place")))
+        .select("source", "block", "copy", "shard")
+    )
 
 
 def mixing_plan(
@@ -88,11 +114,13 @@ def mixing_plan(
     (one for each copy).  A source's words taken differ from its target by
     half a document at most.  A null source is a source of its own.  Repeated
     rows are planned one by one; columns besides doc_id, text and source are
-    not read."""
+    not read.  Blocks hold about ``block_docs`` documents, or fewer where a
+    source would have less than SHARD_BLOCKS blocks for each shard."""
     sizes = saved(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
     totals = saved(
         sizes.groupBy("source").agg(
-            F.sum("size").alias("source_size"), F.ceil(F.count("*") / block_docs).cast("int").alias("n_blocks")
+            F.sum("size").alias("source_size"),
+            F.greatest(F.ceil(F.count("*") / block_docs), F.lit(SHARD_BLOCKS * n_shards)).cast("int").alias("n_blocks"),
         ),
         "sources",
     )
@@ -126,7 +154,7 @@ def mixing_plan(
         .select("doc_id", "source", "size", "source_size", "target", "block", "copies"),
         "taken",
     )
-    used = taken.groupBy("source", "block").agg(F.max("copies").alias("copies")).where("copies > 0")
+    used = saved(taken.groupBy("source", "block").agg(F.max("copies").alias("copies")).where("copies > 0"), "used")
     dealt = deal_blocks(
         used.select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")), n_shards, seed
     )

@@ -53,6 +53,16 @@ def test_every_shard_gets_its_number_of_blocks(spark):
     assert len({r.shard for r in got if r.source == "b"}) > 2
 
 
+def test_every_shard_holds_its_share_of_every_source(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "'one two three' text", "concat('s', id % 5) source", "1 shard")
+    plan = mixing_plan(docs).collect()
+    copies, got = Counter(), Counter()
+    for r in plan:
+        copies[r.doc_id % 5] += r.copies
+        got.update((r.doc_id % 5, shard) for shard in r.shards)
+    assert all(0.4 < got[source, shard] / (copies[source] / 16) < 1.8 for source in range(5) for shard in range(16))
+
+
 def test_mix_holds_each_copy_and_repeats_itself(spark):
     rows = [(i, f"one two {i}", "ab"[i % 3 == 0], 9) for i in range(300)] + [(None, "x", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
