@@ -14,6 +14,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,9 +27,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{18,}={0,2}")
-NOT_TEXT = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
-#: Compressed layers are searched in pieces of so many bytes, which overlap.
-PIECE, OVERLAP = 1 << 22, 1 << 14
+#: Further lines of wrapped base64 are padded or have no other words after them.
+NEXT_LINE = re.compile(r"""\r?\n[\x20\t]*([A-Za-z0-9+/_-]++(?:==?|(?=[\x20\t]*(?:[\r\n"'<>)\]}]|\Z))))""")
+COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+#: Compressed layers are read by READ bytes and searched in pieces of at least
+#: PIECE bytes, which overlap.
+READ, PIECE, OVERLAP = 1 << 12, 1 << 22, 1 << 14
 
 Where = Callable[[int, int], tuple[int, int]]
 
@@ -65,32 +69,68 @@ def _unescaped(text: str, escapes: re.Pattern, decode: Callable[[str], str], whe
     yield "".join(parts), origin
 
 
-def _inflated(data: bytes) -> Iterator[str]:
-    stream, tail = zlib.decompressobj(47), b""  # 47: zlib or gzip
+def _inflated(data: bytearray, start: int) -> Iterator[tuple[str, int, bool]]:
+    """What is compressed from ``start`` on, in pieces, each with the end of
+    the data read for it and whether that is the end of all."""
+    stream, parts, size, end = zlib.decompressobj(47), [], 0, start  # 47: zlib or gzip
     try:
-        while data and not stream.eof:
-            piece = tail + stream.decompress(data, PIECE)
-            yield piece.decode("utf-8", "replace")
-            data, tail = stream.unconsumed_tail, piece[-OVERLAP:]
+        while end < len(data) and not stream.eof:
+            part = stream.decompress(data[end : end + READ])
+            end = min(end + READ, len(data)) - len(stream.unused_data)
+            parts.append(part)
+            size += len(part)
+            if size >= PIECE:
+                piece = b"".join(parts)
+                yield piece.decode("latin-1"), end, False
+                parts, size = [piece[-OVERLAP:]], OVERLAP
     except zlib.error:
-        return
+        pass
+    if size or stream.eof:
+        yield b"".join(parts).decode("latin-1"), end, stream.eof
+
+
+def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines (start, end) of every run of base64.  Lines of wrapped base64
+    are equally long, but for the last and for a first one after other text."""
+    m = BASE64.search(text)
+    while m:
+        lines, width = [m.span()], m.end() - m.start()
+        grows, ends = text[max(m.start() - 1, 0) : m.start()] not in ("", "\n"), m[0][-1] == "="
+        while not ends and (line := NEXT_LINE.match(text, lines[-1][1])):
+            size = line.end() - line.start(1)
+            if size > width and not grows:
+                break
+            lines.append(line.span(1))
+            grows, ends, width = False, size < width or line[1][-1] == "=", size
+        yield lines
+        m = BASE64.search(text, lines[-1][1])
 
 
 def _from_base64(text: str, where: Where) -> Iterator[tuple[str, Where]]:
-    for m in BASE64.finditer(text):
-        token = m[0].rstrip("=").translate({45: 43, 95: 47})
-        token = token[: len(token) - (len(token) % 4 == 1)]
-        data = base64.b64decode(token + "=" * (-len(token) % 4))
-        place = where(*m.span())
-        if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-            yield from ((layer, lambda a, b, p=place: p) for layer in _inflated(data))
-        else:
-            try:
-                layer = data.decode("utf-8")
-            except UnicodeDecodeError:
-                continue
-            if not NOT_TEXT.search(layer):
-                yield layer, lambda a, b, p=place: p
+    """Every run of base64 decoded from each of its first four characters, as
+    the encoded part may start anywhere in it (after a path, for instance), and
+    what is compressed in there.  Bytes become characters one by one: all that
+    is searched for is ASCII, whatever the bytes around it are."""
+    for lines in _base64_runs(text):
+        run = "".join(text[a:b] for a, b in lines).rstrip("=").translate({45: 43, 95: 47})
+        begins = [0, *accumulate(b - a for a, b in lines[:-1])]
+        for shift in range(4):
+            token = run[shift : len(run) - ((len(run) - shift) % 4 == 1)]
+            data = bytearray(base64.b64decode(token + "=" * (-len(token) % 4)))
+
+            def origin(a: int, b: int, shift: int = shift, lines: list = lines, begins: list = begins) -> tuple[int, int]:
+                first, last = shift + a * 4 // 3, shift + (b - 1) * 4 // 3 + 1
+                return where(lines[bisect_right(begins, first) - 1][0], lines[bisect_right(begins, last) - 1][1])
+
+            start = 0
+            while m := COMPRESSED.search(data, start):
+                start = m.start() + 1
+                for layer, end, whole in _inflated(data, m.start()):
+                    yield layer, lambda a, b, place=origin(m.start(), end): place
+                    if whole:  # not searched again as it is
+                        data[m.start() : end] = bytes(end - m.start())
+                        start = end
+            yield data.decode("latin-1"), origin
 
 
 def _layers(text: str, where: Where) -> Iterator[tuple[str, Where]]:
@@ -107,7 +147,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int, bool]]:
     """(start, number of the kind, end, decoded) of every secret, in order.
 
     Positions are characters of ``text``.  A secret readable as it is has
-    ``decoded`` false; one found in a decoded layer covers the encoded part."""
+    ``decoded`` false; one found in a decoded layer covers the encoded part, of
+    wrapped base64 the lines that hold it."""
     plain = plain_secrets(text)
     known = {*plain}
     work = [(_layers(text, lambda a, b: (a, b)), (text,))]

@@ -44,6 +44,37 @@ def test_escapes_map_to_their_characters():
     assert spans("100%25 of token=abcdefgh%41!") == [("assign", "token=abcdefgh", False), ("assign", "token=abcdefgh%41", True)]
 
 
+def encoded(data):
+    return base64.b64encode(data).decode()
+
+
+@pytest.mark.parametrize("before", ["/cb/", "/a/", "x-", "id_", "/path/to/"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, zlib.compress])
+def test_base64_after_other_characters_of_its_alphabet(before, pack):
+    text = before + encoded(pack(MADE_UP.encode()))
+    assert spans(f"see {text} here") == [("assign", text, True)]
+
+
+@pytest.mark.parametrize("around", [b"\x00\x01\xff", "é".encode("latin-1"), b"\x7f\x1b"])
+def test_base64_of_bytes_that_are_not_text(around):
+    text = encoded(around + MADE_UP.encode() + around)
+    assert spans(text) == [("assign", text, True)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n  "])
+def test_wrapped_base64(end):
+    def wrapped(data):
+        return [encoded(data)[i : i + 76] for i in range(0, len(encoded(data)), 76)]
+
+    lines = wrapped(b"," * 45 + MADE_UP.encode() + b"," * 90)
+    text = end.join(lines)
+    assert spans(f"x\n{text}\nmore words") == [("assign", end.join(lines[:2]), True)]
+    lines = wrapped(gzip.compress(bytes(range(256)) + MADE_UP.encode()))
+    assert spans(f"x\n{end.join(lines)}\nmore words") == [("assign", end.join(lines), True)]
+    alone = encoded(MADE_UP.encode() + b"x")
+    assert spans(f"{alone}\nThe next line") == [("assign", alone, True)]
+
+
 def test_rows(spark):
     rows = [(1, MADE_UP, 1), (1, MADE_UP, 1), (None, None, None), (2, "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
