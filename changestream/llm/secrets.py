@@ -30,9 +30,10 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{18,}={0,2}")
 #: Further lines of wrapped base64 are padded or have no other words after them.
 NEXT_LINE = re.compile(r"""\r?\n[\x20\t]*([A-Za-z0-9+/_-]++(?:==?|(?=[\x20\t]*(?:[\r\n"'<>)\]}]|\Z))))""")
 COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
-#: Compressed layers are read by READ bytes and searched in pieces of at least
-#: PIECE bytes, which overlap.
-READ, PIECE, OVERLAP = 1 << 12, 1 << 22, 1 << 14
+#: Compressed layers are read by so many bytes and searched in pieces of at
+#: least PIECE bytes, which end where no secret or encoded part can go on.
+READ, PIECE = 1 << 12, 1 << 22
+GOES_ON = b"""ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=:%\\"'- \t\r\n"""
 
 Where = Callable[[int, int], tuple[int, int]]
 
@@ -79,10 +80,10 @@ def _inflated(data: bytearray, start: int) -> Iterator[tuple[str, int, bool]]:
             end = min(end + READ, len(data)) - len(stream.unused_data)
             parts.append(part)
             size += len(part)
-            if size >= PIECE:
-                piece = b"".join(parts)
-                yield piece.decode("latin-1"), end, False
-                parts, size = [piece[-OVERLAP:]], OVERLAP
+            if size >= PIECE and (cut := len(part.rstrip(GOES_ON))):
+                parts[-1] = part[:cut]
+                yield b"".join(parts).decode("latin-1"), end, False
+                parts, size = [part[cut:]], len(part) - cut
     except zlib.error:
         pass
     if size or stream.eof:

@@ -2,6 +2,7 @@
 
 import base64
 import gzip
+import random
 import zlib
 from urllib.parse import quote
 
@@ -75,6 +76,14 @@ def test_wrapped_base64(end):
     assert spans(f"{alone}\nThe next line") == [("assign", alone, True)]
 
 
+def test_long_encoded_parts_of_large_compressed_layers():
+    noise = random.Random(1).randbytes(30_000)
+    inner = encoded(gzip.compress(noise + MADE_UP.encode())).encode()
+    layer = b"x, " * ((1 << 22) // 3 - 7_000) + inner + b", x" * 100_000
+    text = encoded(gzip.compress(layer))
+    assert spans(text) == [("assign", text, True)]
+
+
 def test_rows(spark):
     rows = [(1, MADE_UP, 1), (1, MADE_UP, 1), (None, None, None), (2, "", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
