@@ -146,6 +146,12 @@ def window_rows(offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return np.arange(len(rows)) - first[rows] + offsets[:-1][rows], rows
 
 
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all runs of ``sizes`` from ``starts`` on, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """True for each of ``size`` positions inside any [start, end)."""
     change = np.zeros(size + 1, np.int32)
