@@ -6,9 +6,12 @@ Each function takes a data folder and returns one row per document or page;
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_path
 from ..sources.tables import read_table
 from .decontamination import contamination
 from .line_dedup import drop_repeated_lines
@@ -18,6 +21,7 @@ from .quality import scored, train
 from .secrets import secret_spans
 from .simhash import near_duplicates
 from .span_dedup import drop_repeated_spans
+from .token_ids import read_documents, write_token_ids
 from .warc import archived
 
 
@@ -101,3 +105,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived(read_table(spark, data_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "stretch", "position"
     )
+
+
+#: The id that closes every document.
+END_ID = 2
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where the token ids of every document lie in the files that they are written
+    to, as read back.  The tokenizer's folder is TOKENIZER_DIR unless given."""
+    path = fresh_path(spark, "token_ids")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_ids(read_table(spark, data_dir, "documents"), path, tokenizer, END_ID)
+    return read_documents(spark, path)

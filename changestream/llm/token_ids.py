@@ -62,14 +62,17 @@ _STARTS = np.ones(256, bool)
 _STARTS[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
-def _piece_starts(data: np.ndarray) -> np.ndarray:
-    """True where a new piece surely starts: at white space before a word and
-    between letters, digits and signs, but not after an apostrophe (``'s``)."""
+def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """True where a new piece surely starts: with each text, at white space before a
+    word and between letters, digits and signs, but not after an apostrophe (``'s``)."""
     before, after = data[:-1], data[1:]
     kind = _KINDS[data]
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & (before != 0x27)
-    starts[: len(data) - 1] |= ((before == 0x20) | (before == 0x0A)) & _STARTS[after]
+    spaces = ((before == 0x20) | (before == 0x0A)) & _STARTS[after]
+    spaces[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+    starts[: len(data) - 1] |= spaces
+    starts[offsets] = True
     return starts
 
 
@@ -113,9 +116,7 @@ class Encoder:
             return ids, np.concatenate([[0], np.cumsum(sizes)])
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = _piece_starts(data)
-        starts[offsets] = True
-        borders = np.flatnonzero(starts)
+        borders = np.flatnonzero(_piece_starts(data, offsets))
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
@@ -170,8 +171,11 @@ def compress(ids: np.ndarray, begins: np.ndarray, least: int = LEAST_PAIRS) -> t
         # equally frequent pairs are told apart by their slot
         weight = (weight[frequent] << bits) + slot
         apart = np.diff(place) > 1
-        chosen = np.ones(len(place), bool)
-        chosen[1:] &= apart | (weight[1:] > weight[:-1])
+        # where a pair overlaps itself, as in a run of one id, every other one counts
+        number = np.arange(len(place))
+        follows = np.concatenate([[False], ~apart & (weight[1:] == weight[:-1])])[: len(place)]
+        chosen = (number - np.maximum.accumulate(np.where(follows, 0, number))) % 2 == 0
+        chosen[1:] &= apart | (weight[1:] >= weight[:-1])
         chosen[:-1] &= apart | (weight[:-1] >= weight[1:])
         place, slot = place[chosen], slot[chosen]
         taken = np.bincount(slot, minlength=1 << bits) >= least
