@@ -155,19 +155,25 @@ def bot_split(archive_rows: DataFrame, sample: int | None = None) -> DataFrame:
     ``human_edits`` (the rest).  With ``sample`` only the first ``sample``
     rows by key count, as a capped dashboard scan does."""
     rows = ar.scan_first(archive_rows, sample) if sample else archive_rows
-    split = rows.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(is_bot(F.col("bot"))).alias("bot_edits"),
-    )
-    return split.withColumn("human_edits", F.col("total_events") - F.col("bot_edits"))
+    return split_totals(rows.agg(F.count(F.lit(1)).alias("events"), F.count_if(is_bot(F.col("bot"))).alias("bots")))
+
+
+def split_totals(counts: DataFrame) -> DataFrame:
+    """The split of all events from parts of them (``events``, ``bots``)."""
+    totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in (("events", "total_events"), ("bots", "bot_edits"))])
+    return totals.withColumn("human_edits", F.col("total_events") - F.col("bot_edits"))
+
+
+def with_total(total_edits: DataFrame, split: DataFrame) -> DataFrame:
+    """One row: ``total_edits`` beside the archive's bot split.  Both sides are
+    single-row aggregates."""
+    return total_edits.crossJoin(split).select("total_edits", "total_events", "bot_edits", "human_edits")
 
 
 def overview(total_edits: DataFrame, archive_rows: DataFrame, sample: int | None = None) -> DataFrame:
     """One row: ``total_edits`` beside the archive's bot split (zeros on
-    empty input).  Both sides are single-row aggregates."""
-    return total_edits.crossJoin(bot_split(archive_rows, sample)).select(
-        "total_edits", "total_events", "bot_edits", "human_edits"
-    )
+    empty input)."""
+    return with_total(total_edits, bot_split(archive_rows, sample))
 
 
 def _twice_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:

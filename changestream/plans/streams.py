@@ -145,7 +145,7 @@ def compacted_archive(spark: SparkSession, layout: jobs.StreamLayout) -> DataFra
     archive, which must read as before."""
     path = layout.table("archive")
     before = jobs.read_archive(spark, path)
-    jobs.compact_archive(spark, path)
+    jobs.compact_archive(spark, layout)
     after = jobs.read_archive(spark, path)
     if not warehouse.same_rows(before, after):
         raise RuntimeError(f"{path} reads differently after compaction")

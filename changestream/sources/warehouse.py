@@ -12,7 +12,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 COUNTS_TABLE = "windowed_counts"
@@ -152,6 +152,9 @@ def same_rows(one: DataFrame, other: DataFrame) -> bool:
     return digest(one) == digest(other)
 
 
+COMMIT_DDL = "version string, committed_ms bigint, covered map<string, bigint>"
+
+
 class VersionedTable:
     """A Parquet table replaced atomically by writing whole new versions.
 
@@ -167,28 +170,32 @@ class VersionedTable:
     def _log(self) -> str:
         return f"{self.root}/_log"
 
-    def current_version(self) -> str | None:
-        """The newest committed version, or None before the first commit."""
+    def current(self) -> Row | None:
+        """The newest commit record (version, committed_ms, covered), or None before
+        the first commit."""
         try:
-            log = self.spark.read.parquet(self._log())
+            log = self.spark.read.schema(COMMIT_DDL).parquet(self._log())
+            return log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).first()
         except AnalysisException as err:
             if is_missing_folder(err):
                 return None
             raise
-        row = log.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).select("version").first()
-        return row[0] if row else None
-
-    def write(self, df: DataFrame, suffix: str = "", check=None) -> str:
-        """Write ``df`` as a new version and commit it; returns the version
-        name (``suffix`` is appended to it).  If ``check`` rejects the written
-        rows, the version before stays the current one."""
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}{suffix}"
+
+    def current_version(self) -> str | None:
+        """The newest committed version, or None before the first commit."""
+        record = self.current()
+        return record.version if record else None
+
+    def write(self, df: DataFrame, covered: dict[str, int] | None = None, check=None) -> str:
+        """Write ``df`` as a new version and commit it; returns the version name.
+        ``covered`` is kept in the commit record: the last input batch, by run, that
+        the version holds.  If ``check`` rejects the written rows, the version before
+        stays the current one."""
+        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
         if check is not None and not check(self.spark.read.parquet(f"{self.root}/v={version}")):
             raise RuntimeError(f"version {version} of {self.root} failed its check and is not used")
-        record = self.spark.createDataFrame(
-            [(version, int(time.time() * 1000))], "version string, committed_ms bigint"
-        )
+        record = self.spark.createDataFrame([(version, int(time.time() * 1000), covered or {})], COMMIT_DDL)
         record.coalesce(1).write.mode("append").parquet(self._log())
         return version
 

@@ -11,6 +11,7 @@ batch holds complete windows only.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -197,48 +198,42 @@ def archive_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-_UPTO = "-upto-"
-
-
-def covers(last: dict[str, int]) -> str:
-    """The end of a version's name: the last batch it covers of every run."""
-    return _UPTO + "_".join(f"{run}.{batch}" for run, batch in sorted(last.items()))
+def finished_batches(spark: SparkSession, batches: DataFrame, checkpoint: str) -> dict[str, int]:
+    """The last batch of every run that is not written again: all of earlier
+    runs, and those of the present one that its checkpoint has committed."""
+    last = dict(batches.groupBy(RUN_COLUMN).agg(F.max(BATCH_COLUMN)).collect())
+    run = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    try:
+        # one file for each batch, named by its number
+        committed = spark.read.text(f"{checkpoint}/commits").agg(F.max(F.col("_metadata.file_name").cast("int"))).first()[0]
+    except AnalysisException as err:
+        if not is_missing_folder(err):
+            raise
+        committed = None
+    if run in last:
+        last[run] = min(last[run], -1 if committed is None else committed)
+    return last
 
 
 def within(last: dict[str, int]) -> Column:
     """True for rows of the batches up to the last one of their run."""
-    inside = F.lit(False)
-    for run, batch in last.items():
-        inside = inside | ((F.col(RUN_COLUMN) == run) & (F.col(BATCH_COLUMN) <= batch))
-    return inside
-
-
-def not_covered(batches: DataFrame, version: str | None) -> DataFrame:
-    """The batches that a compacted version does not hold yet.  Its name lists
-    the last batch it covers of every run."""
-    for part in version.split(_UPTO)[1].split("_") if version else ():
-        run, _, last = part.rpartition(".")
-        if run:
-            batches = batches.where((F.col(RUN_COLUMN) != run) | (F.col(BATCH_COLUMN) > int(last)))
-    return batches
+    runs = F.lit(json.dumps(last))
+    return F.coalesce(F.col(BATCH_COLUMN) <= F.from_json(runs, "map<string, bigint>")[F.col(RUN_COLUMN)], F.lit(False))
 
 
 def _archive_inputs(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the compacted base (if any) and of every batch after it."""
     base = VersionedTable(spark, f"{path}_compacted")
-    version = base.current_version()
+    current = base.current()
     try:
         batches = spark.read.parquet(path)
     except AnalysisException as err:
-        if version is None or not is_missing_folder(err):
+        if current is None or not is_missing_folder(err):
             raise
-        batches = None
-    if version is None:
+        return base.read()
+    if current is None:
         return batches.drop(RUN_COLUMN, BATCH_COLUMN)
-    rows = base.read()
-    if batches is not None:
-        rows = rows.unionByName(not_covered(batches, version).drop(RUN_COLUMN, BATCH_COLUMN))
-    return rows
+    return base.read().unionByName(batches.where(~within(current.covered)).drop(RUN_COLUMN, BATCH_COLUMN))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -248,24 +243,26 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return ar.latest_rows(_archive_inputs(spark, path)).select("row_key", *ar.EVENT_FIELDS)
 
 
-def compact_archive(spark: SparkSession, path: str) -> str:
+def compact_archive(spark: SparkSession, layout: StreamLayout) -> str:
     """Fold the archive's batch folders into a new version of its compacted
-    base: one row per key with its ordering columns, covering every batch but
-    the last of each run, which may still be in writing.  Readers switch to the
-    new base in one step; batch
+    base: one row per key with its ordering columns, covering every batch that
+    its stream has committed.  Readers switch to the new base in one step; batch
     folders are left in place (those covered by the base may be removed
     afterwards).  The old version stays if the new one does not read back as the
     rows that it replaces.  Returns the new version."""
+    path = layout.table("archive")
     batches = spark.read.parquet(path)
-    newest = batches.groupBy(RUN_COLUMN).agg(F.max(BATCH_COLUMN)).collect()
-    covered = {run: last - 1 for run, last in newest}
+    finished = finished_batches(spark, batches, layout.checkpoint("archive"))
     base = VersionedTable(spark, f"{path}_compacted")
-    version = base.current_version()
-    rows = not_covered(batches, version).where(within(covered)).drop(RUN_COLUMN, BATCH_COLUMN)
-    if version is not None:
+    current = base.current()
+    rows = batches.where(within(finished))
+    if current is not None:
+        rows = rows.where(~within(current.covered))
+    rows = rows.drop(RUN_COLUMN, BATCH_COLUMN)
+    if current is not None:
         rows = base.read().unionByName(rows)
     folded = ar.latest_rows(rows)
-    return base.write(folded, suffix=covers(covered), check=lambda written: same_rows(folded, written))
+    return base.write(folded, covered=finished, check=lambda written: same_rows(folded, written))
 
 
 def start_archive(
@@ -308,23 +305,22 @@ def start_feed_publisher(
     payload to the topic as an unkeyed message; invalid payloads go to the
     ``feed_rejects`` table.  With ``servers`` the topic is a Kafka topic,
     otherwise the ``topic`` table of ``layout`` (batch folders of key and
-    value, as the topic readers expect)."""
+    value, as the topic readers expect).  A new checkpoint adds to what earlier
+    ones have published."""
     decoded = decode_feed(lines, validate=False)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             batch.where(~F.col("valid")).select("payload").write.mode("overwrite").parquet(
-                f"{layout.table('feed_rejects')}/{BATCH_COLUMN}={batch_id}"
+                _batch_path(batch, layout.table("feed_rejects"), batch_id)
             )
             good = batch.where(F.col("valid")).select("payload")
             if servers:
                 publish(good, topic, servers=servers)
             else:
                 messages = topic_messages(good).withColumn("topic", F.lit(topic))
-                messages.write.mode("overwrite").parquet(
-                    f"{layout.table('topic')}/{BATCH_COLUMN}={batch_id}"
-                )
+                messages.write.mode("overwrite").parquet(_batch_path(batch, layout.table("topic"), batch_id))
         finally:
             batch.unpersist()
 

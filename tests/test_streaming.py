@@ -146,7 +146,7 @@ def test_stream_archive_matches_batch_and_replay(spark, tmp_path, topic_dir):
         jobs.await_all([jobs.start_archive(replay, NewCheckpoints(layout.root, name), ONCE)])
         again = jobs.read_archive(spark, layout.table("archive"))
         assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
-        jobs.compact_archive(spark, layout.table("archive"))
+        jobs.compact_archive(spark, layout)
     rejects = jobs.read_batches(spark, layout.table("quarantine")).collect()
     assert [r.reason for r in rejects] == ["not_json"]
 
@@ -178,10 +178,10 @@ def test_compacted_archive_reads_the_same(spark, tmp_path, topic_dir):
     path = layout.table("archive")
     before = jobs.read_archive(spark, path)
     expected = sorted(before.collect())
-    jobs.compact_archive(spark, path)
+    jobs.compact_archive(spark, layout)
     assert sorted(jobs.read_archive(spark, path).collect()) == expected
     # a second compaction with no new batches changes nothing
-    jobs.compact_archive(spark, path)
+    jobs.compact_archive(spark, layout)
     assert sorted(jobs.read_archive(spark, path).collect()) == expected
 
 
@@ -247,3 +247,58 @@ def test_failed_check_keeps_the_old_version(spark, tmp_path):
     with pytest.raises(RuntimeError, match="failed its check"):
         table.write(spark.range(4), check=lambda rows: same_rows(rows, spark.range(3)))
     assert table.read().count() == 3
+
+
+def test_many_checkpoints_compact_and_refresh(spark, tmp_path, topic_dir):
+    labels = spark.createDataFrame([(0, "Main", None, "content")], "namespace int, label string, description string, type string")
+    root = str(tmp_path / "runs")
+    records = spark.read.parquet(f"{topic_dir}/topic_records.parquet")
+    for run in range(10):
+        part = str(tmp_path / f"part{run}")
+        # parts overlap, so that later runs write some events again
+        records.where(F.pmod("offset", F.lit(10)).isin(run, (run + 1) % 10)).write.parquet(part)
+        layout = NewCheckpoints(root, f"run{run}")
+        jobs.await_all([jobs.start_archive(read_topic_stream(spark, path=part), layout, ONCE)])
+        if run in (0, 8):
+            jobs.compact_archive(spark, layout)
+    expected = archive_from_records(records)
+    for step in (jobs.compact_archive, lambda s, where: dashboard.refresh_dashboard(s, where, labels)):
+        step(spark, layout)
+        kept = jobs.read_archive(spark, layout.table("archive"))
+        assert kept.exceptAll(expected).isEmpty() and expected.exceptAll(kept).isEmpty()
+    # every batch is folded, the last ones too
+    base = VersionedTable(spark, f"{layout.table('archive')}_compacted")
+    assert base.read().count() == expected.count() and len(base.current().covered) == 10
+    got = dashboard.read_dashboard(spark, layout)["overview_stats"].first()
+    assert (got.total_events, got.bot_edits) == (expected.count(), expected.where("bot = 'true'").count())
+
+
+def test_refreshes_follow_changed_bot_flags(spark, tmp_path):
+    labels = spark.createDataFrame([], "namespace int, label string, description string, type string")
+    layout = jobs.StreamLayout(str(tmp_path / "flags"))
+    folder = str(tmp_path / "topic")
+    # events 1 and 3 come again with another flag, 3 hours apart
+    sent = [[event(1, "a", 0, 0, bot=True), event(2, "a", 0, 9), event(3, "b", 0, 11_000)], [event(1, "a", 0, 0), event(4, "b", 0, 40, bot=True)],
+            [event(3, "b", 0, 11_000, bot=True), {"id": 5, "timestamp": "soon", "bot": True}]]
+    want = [(3, 1), (4, 1), (5, 3)]
+    for n, (events, totals) in enumerate(zip(sent, want, strict=True)):
+        topic_frame(spark, events, [T0_MS + n * 60_000] * len(events)).write.mode("append").parquet(folder)
+        jobs.await_all([jobs.start_archive(read_topic_stream(spark, path=folder), layout, ONCE)])
+        dashboard.refresh_dashboard(spark, layout, labels)
+        got = dashboard.read_dashboard(spark, layout)["overview_stats"].first()
+        assert (got.total_events, got.bot_edits) == totals
+
+
+def test_publishing_under_a_new_checkpoint_keeps_earlier_messages(spark, tmp_path):
+    from changestream.sources.feed import read_capture_stream
+
+    root = str(tmp_path / "pub")
+    for run in range(2):
+        capture = tmp_path / f"capture{run}"
+        capture.mkdir()
+        (capture / "part.txt").write_text("".join(f'data: {{"id": {run * 10 + i}}}\n' for i in range(3 + run)) + "data: {\n")
+        lines = read_capture_stream(spark, str(capture))
+        jobs.await_all([jobs.start_feed_publisher(lines, NewCheckpoints(root, f"run{run}"), "wiki-changes", trigger=ONCE)])
+    topic = jobs.read_batches(spark, f"{root}/tables/topic")
+    assert topic.count() == 7 and topic.distinct().count() == 7
+    assert jobs.read_batches(spark, f"{root}/tables/feed_rejects").count() == 2
