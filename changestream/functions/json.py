@@ -44,6 +44,13 @@ EVENT_SCHEMA = StructType(
     ]
 )
 
+# What only page reports read: the wiki, and the page's length and revision number
+# before and after the change.
+_BEFORE_AFTER = StructType([StructField("old", LongType()), StructField("new", LongType())])
+PAGE_SCHEMA = StructType(
+    [StructField("wiki", StringType()), StructField("length", _BEFORE_AFTER), StructField("revision", _BEFORE_AFTER)]
+)
+
 # Holds the text of a payload that the parser could not read in full.
 _CORRUPT = "_corrupt"
 
@@ -52,15 +59,16 @@ _JSON_WS = "[ \\t\\n\\r]*"
 
 
 def event_schema(fields=EVENT_FIELDS) -> StructType:
-    """The event schema restricted to ``fields``, in schema order.
+    """The schema of the given event and page ``fields``.
 
     Parsing only the fields a job needs keeps the JSON converter from
     materialising the rest."""
     wanted = set(fields)
-    unknown = wanted - set(EVENT_FIELDS)
+    known = EVENT_SCHEMA.fields + PAGE_SCHEMA.fields
+    unknown = wanted - {f.name for f in known}
     if unknown:
         raise ValueError(f"unknown event fields: {sorted(unknown)}")
-    return StructType([f for f in EVENT_SCHEMA.fields if f.name in wanted])
+    return StructType([f for f in known if f.name in wanted])
 
 
 def lenient_fields(text: Column, fields=EVENT_FIELDS) -> Column:

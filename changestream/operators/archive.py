@@ -245,6 +245,24 @@ def recent_events(rows: DataFrame, n: int = 50) -> DataFrame:
     return rows.orderBy(*recency_order(rows)).limit(n)
 
 
+#: The candidates for the newest events meet in at most so many tasks.
+NEWEST_TASKS = 64
+
+
+def newest_from_records(records: DataFrame, n: int = 50) -> DataFrame:
+    """The ``n`` most recent rows of the archive that a topic fills.
+
+    Each task keeps only the rows of its own ``n`` newest keys, so all others are
+    neither shuffled nor reduced by key.  A key's timestamp is part of it, so all
+    records of a key stay or go together."""
+    rows = archive_rows(records).withColumns(
+        {"_at": text_as_number(F.col("timestamp")), "_task": F.spark_partition_id() % NEWEST_TASKS}
+    )
+    order = Window.partitionBy("_task").orderBy(F.col("_at").desc_nulls_last(), "row_key")
+    near = rows.withColumn("_place", F.dense_rank().over(order)).where(F.col("_place") <= n)
+    return recent_events(latest_rows(near).select("row_key", *EVENT_FIELDS), n)
+
+
 def scan_first(rows: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows in row-key order, as a capped key scan returns them."""
     return rows.orderBy("row_key").limit(n)

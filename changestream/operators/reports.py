@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.labels import is_bot
 from .windows import minute_aligned
 
 
@@ -167,3 +168,44 @@ def recent_anomalies(anomalies: DataFrame, n: int = 20) -> DataFrame:
     return anomalies.where(F.col("anomaly").eqNullSafe(True)).orderBy(
         F.col("window_start").desc(), F.col("user").asc_nulls_first()
     ).limit(n)
+
+
+def activity_subtotals(events: DataFrame) -> DataFrame:
+    """Changes, bot changes and different editors by wiki, namespace and type, with
+    all subtotals and the grand total.
+
+    The flags ``by_wiki``, ``by_namespace`` and ``by_type`` tell a subtotal from a
+    group of nulls.  Events are first counted per editor, so the eight groupings
+    repeat these counts rather than the events."""
+    keys = ["wiki", "namespace", "type"]
+    per_user = events.groupBy(*keys, "user").agg(F.count("*").alias("n"), F.count_if(is_bot(F.col("bot"))).alias("bots"))
+    totals = per_user.cube(*keys).agg(
+        *[(F.grouping(k) == 0).alias(f"by_{k}") for k in keys],
+        F.sum("n").alias("changes"), F.sum("bots").alias("bot_changes"), F.count_distinct("user").alias("editors"),
+    )
+    return totals.select("by_wiki", "by_namespace", "by_type", *keys, "changes", "bot_changes", "editors")
+
+
+HOURS_PER_DAY = 24
+
+
+def hour_baseline(events: DataFrame, least: int = 5, factor: float = 2.0) -> DataFrame:
+    """Changes per namespace and clock hour (UTC) beside what is usual: the mean of
+    the same hour on earlier days.
+
+    Days on which the whole topic was silent in that hour don't count; where only the
+    namespace was, it counts as 0.  ``unusual`` marks hours with more than ``least``
+    changes and more than ``factor`` times the usual number."""
+    number = F.floor(F.unix_seconds("event_time") / 3600)
+    counts = events.groupBy("namespace", number.alias("n")).agg(F.count("*").alias("changes"))
+    hour_of_day = F.pmod("n", F.lit(HOURS_PER_DAY))
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each hour of the topic
+    active = counts.select("n").distinct().withColumn("earlier_days", F.count("*").over(earlier(hour_of_day)))
+    seen = F.coalesce(F.sum("changes").over(earlier("namespace", hour_of_day)), F.lit(0))
+    rows = counts.withColumn("seen", seen).join(active, "n")
+    usual = F.when(F.col("earlier_days") > 0, F.col("seen") / F.col("earlier_days"))
+    return rows.select(
+        "namespace", F.timestamp_seconds(F.col("n") * 3600).alias("hour"), "changes", "earlier_days", usual.alias("usual_changes"),
+        F.when(usual.isNotNull(), (F.col("changes") > least) & (F.col("changes") > factor * usual)).alias("unusual"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 
 from ..operators import pages, reports
 from ..operators.sessions import edit_sessions
-from ..operators.events import parse_events
+from ..operators.events import event_objects, parse_events
 from ..operators.joins import label_counts, with_display_label
 from ..operators.windows import (
     ANOMALY_THRESHOLD,
@@ -176,3 +176,9 @@ def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, runs of edits with gaps under a minute, with their peak rate."""
     return edit_sessions(common.events(spark, data_dir, ("user",)))
+
+
+def activity_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes and editors by wiki, namespace and event type, with all subtotals and
+    the grand total."""
+    return reports.activity_subtotals(event_objects(common.topic(spark, data_dir), ("wiki", "namespace", "type", "user", "bot")))

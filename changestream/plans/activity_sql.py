@@ -128,3 +128,11 @@ USER_EDIT_SESSIONS_SQL = with_events(
             FROM timed))
     GROUP BY "user", session"""
 )
+
+ACTIVITY_SUBTOTALS_SQL = with_events(
+    """SELECT grouping(wiki) = 0 AS by_wiki, grouping(namespace) = 0 AS by_namespace, grouping(type) = 0 AS by_type,
+        wiki, namespace, type, count(*) AS changes, count_if(bot IS NOT DISTINCT FROM 'true') AS bot_changes,
+        count(DISTINCT "user") AS editors
+    FROM (SELECT *, j ->> '$.wiki' AS wiki FROM events WHERE json_type(j) = 'OBJECT')
+    GROUP BY CUBE (wiki, namespace, type)"""
+)

@@ -108,7 +108,7 @@ def archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most recent archived events."""
-    return ar.recent_events(_archive(spark, data_dir), RECENT_ROWS)
+    return ar.newest_from_records(common.topic(spark, data_dir), RECENT_ROWS)
 
 
 def recent_events_scanned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest archived events as display rows, newest first."""
-    newest = ar.recent_events(_archive(spark, data_dir), FEED_ROWS)
+    newest = ar.newest_from_records(common.topic(spark, data_dir), FEED_ROWS)
     newest = newest.withColumn("_ts", ar.numeric_timestamp(newest))
     rows = feed_projection(newest, common.labels(spark, data_dir), carry=("_ts",))
     return rows.orderBy(F.col("_ts").desc_nulls_last(), F.col("row_key")).drop("_ts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.events import timed_events
 from ..operators.windows import detect_anomalies, namespace_counts, user_counts
 from ..session import work_dir
-from ..sources.tables import NAMESPACE_LABELS, TOPIC_RECORDS, read_table
+from ..sources.tables import NAMESPACE_LABELS, TOPIC_HISTORY, TOPIC_RECORDS, read_table
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +15,11 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_RECORDS)
 
 
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the long-retention topic."""
+    return read_table(spark, data_dir, TOPIC_HISTORY)
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, NAMESPACE_LABELS)
 

@@ -64,9 +64,10 @@ flagged AS (
 """
 
 
-def with_events(select: str) -> str:
-    """A complete statement: the shared expressions followed by ``select``."""
-    return "WITH " + EVENTS_CTES.strip() + "\n" + select.strip()
+def with_events(select: str, table: str = "topic_records") -> str:
+    """A complete statement: the shared expressions over ``table``, followed by
+    ``select``."""
+    return "WITH RECURSIVE " + EVENTS_CTES.strip().replace("topic_records", table) + "\n" + select.strip()
 
 
 # Archive rows under the strict policy (DuckDB's validator, plus a leading

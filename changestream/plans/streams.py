@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.events import timed_events
 from ..operators.windows import namespace_counts, user_counts
 from ..sources import warehouse
+from ..sources.feed import TOPIC
 from ..sources.tables import TOPIC_RECORDS
 from ..streaming import dashboard, jobs
 from ..streaming.source import read_topic_stream
@@ -100,6 +101,21 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_archive(spark, layout.table("archive"))
 
 
+def stream_unique_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the topic with each change once and return the new topic's values."""
+    layout = jobs.StreamLayout.fresh(spark)
+    jobs.await_all([jobs.start_unique_changes(_records(spark, data_dir), layout, TOPIC, trigger=ONCE)])
+    return jobs.read_batches(spark, layout.table("unique_changes")).select(F.col("value").cast("string").alias("value"))
+
+
+def stream_flagged_user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log actions that users take in and after the minutes for which they
+    are flagged, and return their table."""
+    layout = jobs.StreamLayout.fresh(spark)
+    jobs.await_all([jobs.start_flagged_user_actions(_records(spark, data_dir), layout, ONCE)])
+    return jobs.read_batches(spark, layout.table("flagged_user_actions"))
+
+
 def stream_enriched_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream labelled, ranked namespace activity, one write per closed window."""
     layout = jobs.StreamLayout.fresh(spark)
@@ -152,13 +168,10 @@ def compacted_archive(spark: SparkSession, layout: jobs.StreamLayout) -> DataFra
     return after
 
 
-def late_drops(spark: SparkSession, source: dict, batch_records: DataFrame) -> DataFrame:
-    """Run both count streams over ``source`` and report, per branch, the
-    event-window pairs the 1-minute watermark dropped as late: over every
-    window the stream closed, the batch count minus the streamed count.
-    ``batch_records`` is the same topic read as a batch."""
-    layout = jobs.StreamLayout.fresh(spark)
-    jobs.await_all(jobs.start_pipeline(read_topic_stream(spark, **source), layout, ONCE, echo=False))
+def late_drops(spark: SparkSession, layout: jobs.StreamLayout, batch_records: DataFrame) -> DataFrame:
+    """Per branch of the count streams, the event-window pairs that the 1-minute
+    watermark dropped as late: over every window the streams closed, the batch count
+    minus the streamed count.  ``batch_records`` is the same topic read as a batch."""
     ev = timed_events(batch_records, ("namespace", "user"))
     closed_before = ev.agg(F.max("event_time") - F.expr("INTERVAL 1 MINUTE")).first()[0]
     streamed_counts = jobs.read_batches(spark, layout.table("windowed_counts"))
@@ -168,5 +181,5 @@ def late_drops(spark: SparkSession, source: dict, batch_records: DataFrame) -> D
     ).select(F.lit("namespace_counts").alias("branch"), "dropped")
     us = jobs.closed_window_drops(
         spark, user_counts(ev), streamed_users, ["user"], "user_edit_count", closed_before
-    ).select(F.lit("user_anomalies").alias("branch"), "dropped")
+    ).select(F.lit("user_counts").alias("branch"), "dropped")
     return ns.unionByName(us)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TOPIC_RECORDS = "topic_records"
+TOPIC_HISTORY = "topic_history"
 FEED_LINES = "feed_lines"
 ARCHIVE_CELLS = "archive_cells"
 NAMESPACE_LABELS = "namespace_labels"

@@ -21,18 +21,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import archive as ar
 from ..operators import reports
-from ..functions.json import strict_kind
-from ..operators.events import payload_text, timed_events
+from ..functions.json import is_strict_object, strict_kind
+from ..operators.events import parse_events, payload_text, timed_events, with_event_time
 from ..operators.feed import decode_feed
 from ..sources.feed import publish, topic_messages
 from ..operators.joins import label_counts
 from ..operators.quality import split_malformed
-from ..operators.windows import detect_anomalies, namespace_counts, user_counts
+from ..operators.windows import ANOMALY_THRESHOLD, WINDOW_SIZE, detect_anomalies, namespace_counts, user_counts
 from ..session import fresh_path
 from ..sources.warehouse import VersionedTable, is_missing_folder, same_rows
 from .source import read_topic_stream
 
 WATERMARK = "1 minute"
+#: Equal messages that reach the topic within this time are always found to be repeats.
+REPEATS_WITHIN = "1 MINUTE"
 #: Every streaming query writes below a folder of its own, named by the id that
 #: its checkpoint keeps, so a new checkpoint never overwrites older batches.
 RUN_COLUMN, BATCH_COLUMN = "run", "batch_id"
@@ -334,6 +336,89 @@ def start_feed_publisher(
     return w.start()
 
 
+# ------------------------------------------------------------ unique changes
+
+
+def _recently_seen(spark: SparkSession, path: str, own: Column, first, last) -> DataFrame | None:
+    """Digests of the changes seen between two times, without the batch's ``own``
+    from an attempt that failed."""
+    near = F.expr(f"INTERVAL {REPEATS_WITHIN}")
+    try:
+        seen = spark.read.parquet(path)
+    except AnalysisException as err:
+        if is_missing_folder(err):
+            return None
+        raise
+    return seen.where(~own & (F.col("last") >= F.lit(first) - near) & (F.col("first") <= F.lit(last) + near)).select("digest")
+
+
+def start_unique_changes(
+    records: DataFrame, layout: StreamLayout, topic: str, servers: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Republish every change of the topic once, as an unkeyed message.
+
+    Messages with exactly the same value are repeats of a change.  They are dropped
+    if they came to the topic within a minute of each other, in any batch, or later
+    in the same batch.  The digests of earlier batches are kept as a table,
+    ``seen_changes``, of which a batch reads only the minutes around its own records;
+    so nothing is held in memory, and no change is lost for being late.  Values that
+    are no strict JSON objects are left out."""
+    seen_path = layout.table("seen_changes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        run = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        changes = batch.where(is_strict_object(payload_text(batch))).groupBy("value").agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+        ).withColumn("digest", F.unhex(F.sha2("value", 256))).persist()
+        try:
+            first, last = changes.agg(F.min("first"), F.max("last")).first()
+            own = (F.col(RUN_COLUMN) == run) & (F.col(BATCH_COLUMN) == batch_id)
+            seen = _recently_seen(spark, seen_path, own, first, last)
+            new = changes if seen is None else changes.join(seen, "digest", "left_anti")
+            payloads = new.select(F.col("value").cast("string").alias("payload"))
+            if servers:
+                publish(payloads, topic, servers=servers)
+            else:
+                messages = topic_messages(payloads).withColumn("topic", F.lit(topic))
+                messages.write.mode("overwrite").parquet(_batch_path(batch, layout.table("unique_changes"), batch_id))
+            changes.select("digest", "first", "last").write.mode("overwrite").parquet(_batch_path(batch, seen_path, batch_id))
+        finally:
+            changes.unpersist()
+
+    return _start(records, "unique_changes", layout, write, trigger)
+
+
+# ------------------------------------------------------ actions of flagged users
+
+
+def flagged_user_actions(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Log actions of flagged users, in the minute they are flagged for and the five
+    after it: an interval join of two branches of one stream.
+
+    ``events`` holds partition, offset, user, type, title and event_time.  A row comes
+    out once the minute has closed and the action is there; what can no longer match is
+    forgotten.  An action can follow several flagged minutes."""
+    timed = events.withWatermark("event_time", watermark)
+    counts = timed.groupBy(F.window("event_time", WINDOW_SIZE), F.col("user").alias("editor")).agg(F.count("*").alias("user_edit_count"))
+    flagged = counts.where((F.col("user_edit_count") > ANOMALY_THRESHOLD) & F.col("editor").isNotNull()).select(
+        "editor", F.col("window.start").alias("window_start"), F.window_time("window").alias("flagged_at"), "user_edit_count"
+    )
+    actions = timed.where("type = 'log'").select("partition", "offset", "user", "title", F.col("event_time").alias("action_time"))
+    # flagged_at is the last moment of the flagged minute
+    follows = F.expr("action_time > flagged_at - INTERVAL 1 MINUTE AND action_time <= flagged_at + INTERVAL 5 MINUTES")
+    return flagged.join(actions, (F.col("editor") == F.col("user")) & follows).select(
+        "user", "window_start", "user_edit_count", "partition", "offset", "action_time", "title"
+    )
+
+
+def start_flagged_user_actions(records: DataFrame, layout: StreamLayout, trigger: dict | None = None) -> StreamingQuery:
+    """Append the log actions of flagged users to the table ``flagged_user_actions``."""
+    events = with_event_time(parse_events(records, ("user", "type", "title", "timestamp"))).where("event_time is not null")
+    writer = _batch_writer(layout.table("flagged_user_actions"))
+    return _start(flagged_user_actions(events), "flagged_user_actions", layout, writer, trigger)
+
+
 # ------------------------------------------------------- enriched activity
 
 

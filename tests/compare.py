@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-VIEWS = ("topic_records", "feed_lines", "archive_cells", "namespace_labels")
+VIEWS = ("topic_records", "topic_history", "feed_lines", "archive_cells", "namespace_labels")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

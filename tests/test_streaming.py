@@ -207,14 +207,15 @@ def test_feed_publisher_stream(spark, tmp_path):
 def test_late_drop_report(spark, tmp_path):
     from changestream.plans.streams import late_drops
 
-    src = str(tmp_path / "src")
-    _write_files(spark, src, LATE)
-    source = {"path": src, "glob": "*.parquet", "max_files_per_trigger": 1}
-    batch = spark.read.parquet(src).drop("batch")
-    got = {r.branch: r.dropped for r in late_drops(spark, source, batch).collect()}
-    # sliding windows: event 20 misses windows -30 and 0, event 100 misses 60;
-    # minutes: events 20 and 100 each miss their minute
-    assert got == {"namespace_counts": 3, "user_anomalies": 2}
+    layout, folder = jobs.StreamLayout(str(tmp_path / "drops")), str(tmp_path / "src")
+    for n, times in enumerate(LATE):
+        rows = topic_frame(spark, [event(100 * n + i, "u", 0, t) for i, t in enumerate(times)], partition=n)
+        rows.write.mode("append").parquet(folder)
+        jobs.await_all(jobs.start_pipeline(read_topic_stream(spark, path=folder), layout, ONCE, echo=False))
+    got = {r.branch: r.dropped for r in late_drops(spark, layout, spark.read.parquet(folder)).collect()}
+    # the watermark stands at 145 when events 20, 100, 130 and 150 come: sliding windows
+    # -30 and 0 of 20, 60 of 100, and the minutes of 20 and 100 have ended by then
+    assert got == {"namespace_counts": 3, "user_counts": 2}
 
 
 def test_dashboard_follows_the_streams(spark, tmp_path, topic_dir):
@@ -302,3 +303,28 @@ def test_publishing_under_a_new_checkpoint_keeps_earlier_messages(spark, tmp_pat
     topic = jobs.read_batches(spark, f"{root}/tables/topic")
     assert topic.count() == 7 and topic.distinct().count() == 7
     assert jobs.read_batches(spark, f"{root}/tables/feed_rejects").count() == 2
+
+
+def test_changes_are_published_once(spark, tmp_path):
+    folder, layout = str(tmp_path / "topic"), jobs.StreamLayout(str(tmp_path / "unique"))
+    a, b, c = ({"id": i} for i in range(3))
+    # (payload, ingest seconds): repeats in a batch, in later batches, of a repeat, and late
+    batches = [[(a, 0), (a, 300), (b, 5), ("{", 6), (None, 7)], [(b, 60), (c, 400)], [(b, 110), ({"id": 3}, -9000)], [({"id": 3}, -9050), (a, 10)]]
+    for rows in batches:
+        topic_frame(spark, [p for p, _ in rows], [T0_MS + t * 1000 for _, t in rows]).write.mode("append").parquet(folder)
+        jobs.await_all([jobs.start_unique_changes(read_topic_stream(spark, path=folder), layout, "wiki-changes", trigger=ONCE)])
+    values = jobs.read_batches(spark, layout.table("unique_changes")).selectExpr("cast(value as string)").collect()
+    assert sorted(v[0] for v in values) == ['{"id": 0}', '{"id": 1}', '{"id": 2}', '{"id": 3}']
+
+
+def test_actions_of_flagged_users(spark, tmp_path):
+    folder, layout = str(tmp_path / "topic"), jobs.StreamLayout(str(tmp_path / "actions"))
+    log = lambda i, user, t: event(i, user, 0, t, type="log")
+    # u is flagged for the minute from 60 on; v makes only five edits
+    batches = [[event(i, "u", 0, 60 + i) for i in range(6)] + [log(20, "u", 59), log(21, "u", 119)] + [event(30 + i, "v", 0, 60 + i) for i in range(4)] + [log(40, "v", 70)],
+               [log(50, "u", 419), log(51, "u", 420), log(52, "v", 200)], [event(60, "w", 0, 2000)], [log(70, "u", 3000)]]
+    for n, rows in enumerate(batches):
+        topic_frame(spark, rows, partition=n).write.mode("append").parquet(folder)
+        jobs.await_all([jobs.start_flagged_user_actions(read_topic_stream(spark, path=folder), layout, ONCE)])
+    got = jobs.read_batches(spark, layout.table("flagged_user_actions")).collect()
+    assert sorted((r.user, secs(r.window_start), r.user_edit_count, secs(r.action_time)) for r in got) == [("u", 60, 7, 119), ("u", 60, 7, 419)]
