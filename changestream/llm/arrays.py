@@ -21,8 +21,11 @@ BLOCK_BYTES = 1 << 20
 #: ASCII white space: space and the control characters tab to carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-_ODD = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
-_INVERSE = pow(_ODD, -1, 1 << 64)
+_PIECE = 1 << 13
+_PRIME = (1 << 61) - 1
+_P = np.uint64(_PRIME)
+_BASE = 0x1D3F84B3C2A5971B % _PRIME
+_INVERSE = pow(_BASE, -1, _PRIME)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -79,16 +82,47 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """64-bit values modulo 2^61 - 1."""
+    out = (values & _P) + (values >> np.uint64(61))
+    return np.minimum(out, out - _P)  # of the two, the one that did not wrap is less
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a * b modulo 2^61 - 1, both less than that, from products of their halves.
+    Long arrays are taken in pieces that fit the processor's cache."""
+    if a.size > _PIECE:
+        out = np.empty(len(a), np.uint64)
+        for i in range(0, len(a), _PIECE):
+            out[i : i + _PIECE] = _product(a[i : i + _PIECE], b[i : i + _PIECE] if b.ndim else b)
+        return out
+    half, rest = np.uint64(32), np.uint64(29)
+    a_high, a_low, b_high, b_low = a >> half, a & _LOW, b >> half, b & _LOW
+    middle = a_high * b_low
+    middle += a_low * b_high
+    a_low *= b_low
+    a_high *= b_high
+    a_high <<= np.uint64(3)
+    a_high += middle >> rest
+    middle &= np.uint64((1 << 29) - 1)
+    middle <<= half
+    a_high += middle
+    a_high += a_low & _P
+    a_high += a_low >> np.uint64(61)
+    return _reduced(a_high)
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    out = np.ones(1, np.uint64)
+    while len(out) < n:
+        out = np.concatenate([out, _product(out, np.uint64(pow(base, len(out), _PRIME)))])
+    return out
 
 
 @lru_cache(maxsize=8)
 def _byte_values(seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
+    return np.random.default_rng(seed).integers(1, _PRIME, 256, dtype=np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -103,24 +137,59 @@ class SpanHashes:
     """64-bit hashes of any span of a sequence, each in constant time.
 
     Equal spans have equal hashes wherever they start.  ``items`` are bytes or
-    64-bit values; ``seed`` selects an independent hash of bytes."""
+    64-bit values; ``seed`` selects an independent hash of bytes.  The hashes are
+    polynomials modulo a prime, so no pattern makes different spans alike."""
 
     def __init__(self, items: np.ndarray, seed: int = 7):
-        if items.dtype == np.uint8:
-            items = _byte_values(seed)[items]
+        items = _byte_values(seed)[items] if items.dtype == np.uint8 else _reduced(items)
         size = 1 << max(16, int(len(items) + 1).bit_length())
         self._inverse = _powers(_INVERSE, size)
         self._sums = np.zeros(len(items) + 1, np.uint64)
-        np.cumsum(items * _powers(_ODD, size)[: len(items)], out=self._sums[1:])
+        total = np.uint64(0)
+        for i in range(0, len(items), _PIECE):
+            terms = _product(items[i : i + _PIECE], _powers(_BASE, size)[i : i + _PIECE][: len(items) - i])
+            # the sums of both halves can't overflow within a piece
+            high, low = np.cumsum(terms >> np.uint64(32)), np.cumsum(terms & _LOW)
+            low += (high >> np.uint64(29)) + total
+            high &= np.uint64((1 << 29) - 1)
+            high <<= np.uint64(32)
+            sums = self._sums[i + 1 : i + 1 + _PIECE]
+            sums[:] = _reduced(high + low)
+            total = sums[-1]
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        return mixed(_product(_reduced(self._sums[ends] + (_P - self._sums[starts])), self._inverse[starts]))
 
     def grams(self, n: int) -> np.ndarray:
         """Hashes of the n items from every position that has so many."""
         sums = self._sums
         count = max(0, len(sums) - n)
-        return mixed((sums[n:] - sums[:count]) * self._inverse[:count])
+        return mixed(_product(_reduced(sums[n:] + (_P - sums[:count])), self._inverse[:count]))
+
+
+_ODD = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
+
+
+@lru_cache(maxsize=4)
+def _odd_powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+@lru_cache(maxsize=1)
+def _letter_values() -> np.ndarray:
+    return np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+
+
+def rough_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of spans of bytes, faster than ``SpanHashes``.  Some patterns of
+    hundreds of letters share a hash, so these only choose and sort words; they never
+    tell whether two are equal."""
+    size = 1 << max(16, int(len(data) + 1).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_letter_values()[data] * _odd_powers(_ODD, size)[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _odd_powers(pow(_ODD, -1, 1 << 64), size)[starts])
 
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:

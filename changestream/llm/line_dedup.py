@@ -38,6 +38,13 @@ def _hashes(min_chars: int) -> Column:
     )
 
 
+def _different(lines: str) -> Column:
+    """The different hashes of a list, found by sorting: comparing each with each
+    would take long for documents of very many lines."""
+    ordered = F.array(F.sort_array(F.array_compact(lines)))
+    return F.transform(ordered, lambda keys: F.filter(keys, lambda key, i: (i == 0) | (key != keys[F.greatest(i - 1, F.lit(0))])))[0]
+
+
 def _merged(runs: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, runs).groupBy(LINE).agg(F.sum("n_docs").alias("n_docs"), F.max("last").alias("last"))
 
@@ -78,30 +85,33 @@ def drop_repeated_lines(
     one empty line), and with ``counts`` adds n_lines (before) and n_dropped,
     which replace columns of these names.  Each row counts as a document; one
     without an id counts too but loses nothing."""
-    hashes = F.array_distinct(F.array_compact(_hashes(min_chars)))
-    held = saved(docs.select("doc_id", hashes.alias("lines")).where(F.size("lines") > 0), "lines")
+    # rows may share a doc_id, so a document is told by its text too
+    document = ["doc_id", "__text"]
+    docs = docs.withColumn("__text", F.xxhash64("text"))
+    held = saved(
+        docs.select(*document, _hashes(min_chars).alias("lines")).where(F.size(F.array_compact("lines")) > 0), "lines"
+    )
     bounds = held.agg(F.percentile_approx("doc_id", [i / n_batches for i in range(1, n_batches)])).first()[0] or []
     number = sum([F.coalesce(F.col("doc_id") <= b, F.lit(True)).cast("int") for b in sorted(set(bounds))], F.lit(0))
-    lines = held.select("doc_id", F.explode("lines").alias("at")).select("doc_id", "at.*")
-    frequent = frequent_lines([lines.where(number == i) for i in range(len(set(bounds)) + 1)], min_docs)
+    different = held.select("doc_id", F.explode(_different("lines")).alias("at")).select("doc_id", "at.*")
+    frequent = frequent_lines([different.where(number == i) for i in range(len(set(bounds)) + 1)], min_docs)
     dropped = (
-        lines.join(frequent, LINE)
+        held.select(*document, F.posexplode("lines").alias("place", "at")).select(*document, "place", "at.*")
+        .join(frequent, LINE)
         .where(F.col("doc_id") < F.col("last"))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(*LINE)).alias("__dropped"))
+        .groupBy(document)
+        .agg(F.collect_set("place").alias("__dropped"))
     )
-    kept = F.array_compact(F.zip_with(
-        _lines(), _hashes(min_chars),
-        lambda line, key: F.when(~F.coalesce(F.array_contains("__dropped", key), F.lit(False)), line),
-    ))
-    n_lines = F.size(_lines()).cast("long")
-    n_dropped = F.coalesce(n_lines - F.when(F.col("__kept").isNotNull(), F.size("__kept")), F.lit(0)).cast("long")
-    added = {"n_lines": n_lines, "n_dropped": n_dropped} if counts else {}
+    # the lines are split once for each text, whatever their number
+    kept = F.transform(F.array(_lines()), lambda lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__dropped"), lambda place: lines[place]), "\n"
+    ))[0]
+    n_dropped = F.when(F.col("__dropped").isNull(), 0).otherwise(F.size("__dropped")).cast("long")
+    added = {"n_lines": F.size(_lines()).cast("long"), "n_dropped": n_dropped} if counts else {}
     docs = docs.drop(*added)
-    text = F.when(F.col("__kept").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join("__kept", "\n"))
+    text = F.when(F.col("__dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept)
     return (
-        docs.join(dropped, "doc_id", "left")
-        .withColumn("__kept", F.when(F.col("__dropped").isNotNull(), kept))
+        docs.join(dropped, document, "left")
         .withColumns(added | {"text": text})
-        .select(*docs.columns, *added)
+        .select(*[c for c in docs.columns if c != "__text"], *added)
     )

@@ -7,7 +7,7 @@ border but those beside it.  Every node's hash covers the hashes below it, so eq
 roots mean equal texts, and only differing branches need to be compared.
 
 Written form: the root in 16 hex digits; each section as ``/`` and 8 digits,
-each of its paragraphs as ``:`` and 8 digits, each phrase in 5 digits.
+each of its paragraphs as ``:`` and 8 digits, each phrase in 8 digits.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .arrays import WHITE_SPACE, SpanHashes, byte_class, text_blocks, word_spans
+from .arrays import WHITE_SPACE, SpanHashes, byte_class, rough_hashes, text_blocks, word_spans
 
 IN_WORD = byte_class(WHITE_SPACE, inside=False)
-ROOT, NODE, PHRASE = 16, 8, 5
+ROOT, NODE, PHRASE = 16, 8, 8
 #: One word in so many ends its phrase.
 PHRASE_WORDS = np.uint64(4)
 #: No phrase is longer than so many words, and the first words of a document
@@ -41,7 +41,7 @@ def trees(data: np.ndarray, offsets: np.ndarray) -> list[str]:
     """The written tree of each text of a block (bytes and row offsets)."""
     sizes = np.diff(offsets)
     starts, ends, rows = word_spans(data, offsets, IN_WORD)
-    last_words = SpanHashes(data).of(starts, ends) % PHRASE_WORDS == 0
+    last_words = rough_hashes(data, starts, ends) % PHRASE_WORDS == 0
     line_ends = np.flatnonzero(data == _NEW_LINE)
     number = np.arange(len(starts))
     resets = np.zeros(len(starts) + 1, np.int64)

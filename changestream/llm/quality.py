@@ -15,14 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import WHITE_SPACE, SpanHashes, byte_class, lower_ascii, row_sums, text_blocks, word_spans
+from .arrays import WHITE_SPACE, byte_class, lower_ascii, rough_hashes, row_sums, text_blocks, word_spans
 
 WORDS, SIZE = 1 << 14, 32
 #: Rows of the word table that travel together when the partial sums are added.
 SLICE = 256
+#: Sums of tasks are added in so many groups before they meet.
+GROUPS = 64
 SHAPES = 8
 IN_WORD = byte_class(WHITE_SPACE, inside=False)
 SYMBOL = byte_class(bytes(i for i in range(33, 127) if not chr(i).isalnum()))
@@ -40,7 +43,7 @@ def _random_vectors() -> np.ndarray:
 
 def _words(data: np.ndarray, offsets: np.ndarray):
     starts, ends, rows = word_spans(data, offsets, IN_WORD)
-    hashes = SpanHashes(data).of(starts, ends)
+    hashes = rough_hashes(data, starts, ends)
     return (hashes % np.uint64(WORDS)).astype(np.int64), hashes, starts, ends, rows
 
 
@@ -48,7 +51,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """The vectors of all words, of length one, from every document.
 
     Each task adds up its own table; the tables, of fixed size, are then added
-    slice by slice."""
+    slice by slice, first those of every GROUPS-th task, then these sums."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fixed, table = _random_vectors(), np.zeros((WORDS, SIZE), np.int64)
@@ -67,21 +70,28 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             table[word[order[begin]]] += np.add.reduceat(context[order], begin, axis=0, dtype=np.int64)
         slices = table.reshape(-1, SLICE * SIZE)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([s.tobytes() for s in slices])], ["slice", "sums"]
+            [
+                pa.array(np.arange(len(slices), dtype=np.int32)), pa.array([TaskContext.get().partitionId() % GROUPS] * len(slices), pa.int32()),
+                pa.array([s.tobytes() for s in slices]),
+            ],
+            ["slice", "tasks", "sums"],
         )
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+        total: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for number, part in zip(batch.column("slice").to_pylist(), batch.column("sums"), strict=True):
-                total[number] = total.get(number, 0) + np.frombuffer(part.as_buffer(), np.int64)
+            for *key, part in zip(batch.column("slice").to_pylist(), batch.column("tasks").to_pylist(), batch.column("sums"), strict=True):
+                total[*key] = total.get((*key,), 0) + np.frombuffer(part.as_buffer(), np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["slice", "sums"]
+            [*(pa.array([k[i] for k in total], pa.int32()) for i in range(2)), pa.array([t.tobytes() for t in total.values()], pa.binary())],
+            ["slice", "tasks", "sums"],
         )
 
-    kind = "slice int, sums binary"
+    kind = "slice int, tasks int, sums binary"
+    partial = docs.select("text").mapInArrow(sums, kind).repartition("slice", "tasks").mapInArrow(added, kind)
+    whole = partial.withColumn("tasks", F.lit(0)).repartition("slice").mapInArrow(added, kind)
     table = np.zeros((WORDS // SLICE, SLICE * SIZE))
-    for number, part in docs.select("text").mapInArrow(sums, kind).repartition("slice").mapInArrow(added, kind).collect():
+    for number, _, part in whole.collect():
         table[number] = np.frombuffer(part, np.int64)
     vectors = table.reshape(WORDS, SIZE)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)

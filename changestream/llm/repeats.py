@@ -146,14 +146,15 @@ def _judged(paths: DataFrame, later_only: bool) -> DataFrame:
     """Paths that repeat in full (``repeated``) and those to cut further
     (``open``): one of each content, where their key has several contents.
 
-    What is known of each content is written before it is joined to the
-    paths: Spark can then split the join's rows of a very common one."""
+    What is known of each content, and of each key, is written before it is joined:
+    Spark can then split the join's rows of a very common one."""
     place = F.struct("doc_id", "first")
     contents = saved(
         paths.groupBy("key", "path").agg(F.min(place).alias("lead"), F.max(place).alias("last")), "contents"
     )
-    branches = contents.groupBy("key").agg((F.count("*") > 1).alias("branches"))
-    contents = saved(contents.join(branches, "key").where("branches or lead <> last"), "contents")
+    branches = saved(contents.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", F.lit(True).alias("branches")), "branches")
+    known = contents.join(branches, "key", "left").withColumn("branches", F.coalesce("branches", F.lit(False)))
+    contents = saved(known.where("branches or lead <> last"), "contents")
     repeated = F.col("lead") != F.col("last")
     if later_only:
         repeated = repeated & (place != F.col("lead"))

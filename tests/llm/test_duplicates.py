@@ -66,6 +66,13 @@ def test_contamination_of_odd_rows(spark):
     assert contamination(docs.limit(0), items).collect() == []
 
 
+def test_opposite_patterns_are_no_contamination(spark):
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    docs = spark.createDataFrame([(1, word), (2, word.translate(str.maketrans("ab", "ba")))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, word)], "item_id long, text string")
+    assert {r.doc_id: r.n_hit for r in contamination(docs, items).collect()} == {1: 1, 2: 0}
+
+
 def test_lines_match_a_direct_search(spark):
     rng = random.Random(5)
     pool = ["Common Line %d é" % i for i in range(12)] + ["short", "", " \t"]
@@ -98,6 +105,19 @@ def test_lines_of_odd_rows(spark):
     assert drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_rows_of_one_id_lose_their_own_lines(spark):
+    line = lambda n: f"line {n} " * 8
+    rows = [(i, line(0)) for i in range(9, 14)] + [(1, f"a\n{line(0)}"), (1, f"{line(0)}\nb\n{line(0)}"), (1, line(1))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 1").collect()
+    assert sorted((r.text, r.n_lines, r.n_dropped) for r in got) == [("a", 2, 1), ("b", 3, 2), (line(1), 1, 0)]
+
+
+def test_time_follows_the_number_of_lines(spark):
+    rows = [(i, "\n".join(f"a line that many documents hold, number {n}" for n in range(40_000))) for i in range(5)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.n_dropped for r in got) == [0] + [40_000] * 4
+
+
 def slow_simhash(text):
     words = ascii_lower(text).encode().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []

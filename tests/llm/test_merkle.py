@@ -27,6 +27,11 @@ def test_roots_are_equal_for_equal_texts_only():
     assert trees(joined, offsets) == [tree(t) for t in texts]
 
 
+def test_opposite_patterns_have_different_roots():
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    assert tree(word)[:16] != tree(word.translate(str.maketrans("ab", "ba")))[:16]
+
+
 def test_changes_are_located():
     text = made_up_text(2)
     lines = text.split("\n")

@@ -72,3 +72,10 @@ def test_odd_rows(spark, drop):
     got = drop(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted(r.n_removed for r in got) == [0] * 5
     assert drop(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_patterns_do_not_make_spans_alike(spark):
+    # a word and its opposite (the Thue-Morse sequence), which simple hashes confuse
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    rows = [(1, " ".join([word] * 20), 0, "x"), (2, " ".join([word.translate(str.maketrans("ab", "ba"))] * 20), 0, "x")]
+    assert [r.n_removed for r in drop_repeated_spans(spark.createDataFrame(rows, DOCS)).collect()] == [0, 0]
