@@ -112,11 +112,15 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _reduced(a_high)
 
 
-@lru_cache(maxsize=4)
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.ones(1, np.uint64)
+    """The first ``n`` powers at least; those known are kept and added to."""
+    out = _known_powers.get(base, np.ones(1, np.uint64))
     while len(out) < n:
         out = np.concatenate([out, _product(out, np.uint64(pow(base, len(out), _PRIME)))])
+    _known_powers[base] = out
     return out
 
 
@@ -142,12 +146,12 @@ class SpanHashes:
 
     def __init__(self, items: np.ndarray, seed: int = 7):
         items = _byte_values(seed)[items] if items.dtype == np.uint8 else _reduced(items)
-        size = 1 << max(16, int(len(items) + 1).bit_length())
-        self._inverse = _powers(_INVERSE, size)
+        powers, self._inverse = _powers(_BASE, len(items) + 1), _powers(_INVERSE, len(items) + 1)
         self._sums = np.zeros(len(items) + 1, np.uint64)
         total = np.uint64(0)
         for i in range(0, len(items), _PIECE):
-            terms = _product(items[i : i + _PIECE], _powers(_BASE, size)[i : i + _PIECE][: len(items) - i])
+            terms = items[i : i + _PIECE]
+            terms = _product(terms, powers[i : i + len(terms)])
             # the sums of both halves can't overflow within a piece
             high, low = np.cumsum(terms >> np.uint64(32)), np.cumsum(terms & _LOW)
             low += (high >> np.uint64(29)) + total
