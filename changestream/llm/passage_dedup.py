@@ -1,10 +1,8 @@
 """Removal of long byte passages that occur more than once in a corpus.
 
-The positions of the corpus are ranked by ever longer prefixes, as when a
-suffix array is built by prefix doubling: positions whose prefix is unique
-drop out, and what still ties at the full length is a repeat.  Positions are
-ranked in runs of neighbours that share an anchor (see ``repeats``), because
-a rank for every byte of the corpus would be many times the corpus.
+Neighbouring positions that share an anchor are compared together, by a hash of all
+text that their passages cover (see ``repeats``).  Where one anchor has different
+texts, these are compared again in shorter and shorter runs, down to single passages.
 """
 
 from __future__ import annotations

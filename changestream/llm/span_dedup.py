@@ -1,10 +1,8 @@
-"""Removal of repeated word spans with a compacted de Bruijn graph.
+"""Removal of word spans that occur earlier in a corpus.
 
-Every run of ``length`` words is an edge of the graph.  Consecutive edges
-without a branch are kept as one path from the start (see ``repeats``); equal
-paths are joined, and only where paths branch are they opened into single
-edges.  Each edge remembers its first document and position, which tells the
-original from its repeats.
+Consecutive spans that share an anchor are compared together as one path (see
+``repeats``); only where paths with the same anchor differ are single spans compared.
+The first document and position of each content tell the original from its repeats.
 """
 
 from __future__ import annotations
