@@ -28,6 +28,8 @@ PHRASE_WORDS = np.uint64(4)
 #: No phrase is longer than so many words, and the first words of a document
 #: are phrases of their own, so that short texts can be compared too.
 MOST_WORDS = 16
+#: Bytes of text handled at once; a tree's working arrays are many times its text.
+TREE_BYTES = 1 << 18
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _NEW_LINE = 10
 
@@ -135,11 +137,11 @@ def fingerprints(rows: DataFrame, text: str = "text", others: tuple[str, ...] =
     carried = [f for f in rows.schema.fields if f.name not in (text, *others)]
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_blocks(batches, text):
+        for batch, data, offsets in text_blocks(batches, text, TREE_BYTES):
             own = trees(data, offsets)
             columns = [pa.array(own, pa.string())]
             for other in others:
-                theirs = [t for _, d, o in text_blocks(iter([batch]), other) for t in trees(d, o)]
+                theirs = [t for _, d, o in text_blocks(iter([batch]), other, TREE_BYTES) for t in trees(d, o)]
                 near = [likeness(a, b) for a, b in zip(own, theirs, strict=True)]
                 columns += [pa.array(theirs, pa.string()), pa.array(near, pa.float64())]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in carried] + columns, [f.name for f in carried] + names)
