@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrays import lower_ascii, text_blocks
-from .components import connected_components
+from ..operators.graph import connected_components
 from .tables import saved
 
 #: Shingles whose bits are counted at once.

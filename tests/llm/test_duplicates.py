@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from changestream.llm.components import connected_components
+from changestream.operators.graph import connected_components
 from changestream.llm.decontamination import contamination
 from changestream.llm.line_dedup import drop_repeated_lines
 from changestream.llm.simhash import near_duplicates, simhash
