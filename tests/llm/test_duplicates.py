@@ -11,7 +11,7 @@ import xxhash
 from changestream.operators.graph import connected_components
 from changestream.llm.decontamination import contamination
 from changestream.llm.line_dedup import drop_repeated_lines
-from changestream.llm.simhash import near_duplicates, simhash
+from changestream.llm.simhash import close_fingerprints, near_duplicates, simhash
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -155,3 +155,9 @@ def test_components_of_a_long_chain(spark, nodes):
     links = [(i, i + 1) for i in range(nodes - 1)] + [(100, 101), (100, 102), (7000, 7000)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in got} == {i: 0 for i in range(1, nodes)} | {101: 100, 102: 100}
+
+
+def test_lists_of_fingerprints_are_never_broadcast(spark, capsys):
+    close_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
