@@ -1,5 +1,7 @@
 """Jobs over the long-retention topic on small cases made up for the tests."""
 
+import itertools
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -47,6 +49,29 @@ def test_a_page_that_all_edit_makes_no_pairs(spark):
     assert editors.co_editing_groups(spark.createDataFrame(rows, "wiki string, title string, user string")).count() == 0
 
 
+def test_users_with_one_rare_page_in_common_are_no_pairs(spark, monkeypatch):
+    rng, sizes, saved = random.Random(5), {}, editors.saved
+
+    def counted(df, name):
+        rows = saved(df, name)
+        sizes[name] = rows.count()
+        return rows
+
+    monkeypatch.setattr(editors, "saved", counted)
+    pages = {f"u{i}": {f"rare{i % 10}", *rng.sample([f"busy{k}" for k in range(30)], rng.randint(2, 12))} for i in range(200)}
+    for i in range(0, 40, 2):  # some pairs that edit almost the same pages
+        pages[f"u{i}"] = set(sorted(pages[f"u{i + 1}"])[1:]) | {"rare0"}
+    links = defaultdict(set)
+    for a, b in itertools.permutations(pages, 2):
+        shared = len(pages[a] & pages[b])
+        if shared >= 3 and 2 * shared >= len(pages[a] | pages[b]):
+            links[a].add(b)
+    rows = [("w", p, u) for u, own in pages.items() for p in own]
+    got = editors.co_editing_groups(spark.createDataFrame(rows, "wiki string, title string, user string")).collect()
+    assert {r.user: r.links for r in got} == {u: len(found) for u, found in links.items()}
+    assert sizes["user_pairs"] < 3 * sizes["user_links"]
+
+
 def page_events(spark, events):
     records = topic_frame(spark, events).withColumnRenamed("timestamp", "ingest_time")
     fields = ("type", "wiki", "title", "user", "timestamp", "length", "revision")
