@@ -2,6 +2,7 @@
 checkpoints, and agreement with the batch jobs on closed windows."""
 
 import os
+import re
 import time
 from dataclasses import dataclass
 
@@ -328,3 +329,9 @@ def test_actions_of_flagged_users(spark, tmp_path):
         jobs.await_all([jobs.start_flagged_user_actions(read_topic_stream(spark, path=folder), layout, ONCE)])
     got = jobs.read_batches(spark, layout.table("flagged_user_actions")).collect()
     assert sorted((r.user, secs(r.window_start), r.user_edit_count, secs(r.action_time)) for r in got) == [("u", 60, 7, 119), ("u", 60, 7, 419)]
+
+
+def test_actions_are_matched_by_user_and_minute(spark, capsys):
+    events = spark.range(1).selectExpr("0 partition", "id offset", "string(id) user", "string(id % 2) type", "'t' title", "timestamp_seconds(id) event_time")
+    jobs.flagged_user_actions(events).explain()
+    assert re.search(r"Join \[editor#\d+, minute#\d+L?\], \[user#\d+, action_minute#\d+L?\]", capsys.readouterr().out)
