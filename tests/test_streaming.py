@@ -335,3 +335,10 @@ def test_actions_are_matched_by_user_and_minute(spark, capsys):
     events = spark.range(1).selectExpr("0 partition", "id offset", "string(id) user", "string(id % 2) type", "'t' title", "timestamp_seconds(id) event_time")
     jobs.flagged_user_actions(events).explain()
     assert re.search(r"Join \[editor#\d+, minute#\d+L?\], \[user#\d+, action_minute#\d+L?\]", capsys.readouterr().out)
+
+
+def test_archive_batches_hold_no_payloads(spark):
+    comment = "a long comment " * 50
+    rows = jobs.archive_batch(topic_frame(spark, [event(1, "u", 0, 5, comment=comment), "[1]", "{", None])).collect()
+    assert [(r.offset, r.reason, r.rejected) for r in rows] == [(0, None, None), (1, "not_object", "[1]"), (2, "not_json", "{"), (3, "not_json", None)]
+    assert len(str(rows[0])) < len(comment)
