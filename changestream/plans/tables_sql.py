@@ -39,7 +39,7 @@ FLAGGED_MINUTE_CONTEXT_SQL = with_events(
 
 # The shared event expressions read the payloads published from the capture.
 CAPTURE_TO_REPORTS_SQL = (
-    f"""WITH topic_records AS (
+    f"""WITH RECURSIVE topic_records AS (
     SELECT 0 AS "partition", line_no AS "offset", now() AS "timestamp", encode(payload) AS value FROM ({FEED_TO_TOPIC_SQL})
 ),
 """
@@ -47,5 +47,5 @@ CAPTURE_TO_REPORTS_SQL = (
         """SELECT window_start, window_end, c.namespace, label AS namespace_label, description, type AS namespace_type, change_count,
         rank() OVER (PARTITION BY window_start ORDER BY change_count DESC) AS activity_rank
     FROM counts c LEFT JOIN namespace_labels l ON l.namespace = c.namespace"""
-    ).removeprefix("WITH ")
+    ).removeprefix("WITH RECURSIVE ")
 )
