@@ -40,6 +40,40 @@ def test_encoding_word_by_word_equals_whole_texts(name):
         assert ids[ends[i] : ends[i + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def encoded(encode, texts):
+    parts = [t.encode() for t in texts]
+    ids, ends = encode(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+    return [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    path, plain = tokenizer(FILES[0])
+    with open(path, encoding="utf-8") as f:
+        encode = token_ids.Encoder(f.read())
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encode._tokenizer = Counting()
+    texts = [" ".join(f"w{'abcdefghij'[i % 10]}{i}x{j}" for j in range(50)) for i in range(100)]
+    assert encoded(encode, texts) == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 0 < len(given) < 50
+
+
+def test_words_that_share_a_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(token_ids, "rough_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64) % 4)
+    path, plain = tokenizer(FILES[0])
+    with open(path, encoding="utf-8") as f:
+        encode = token_ids.Encoder(f.read())
+    rng = random.Random(4)
+    for _ in range(20):
+        texts = [made_up_text(rng) for _ in range(40)]
+        assert encoded(encode, texts) == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("kind", ["random", "runs", "phrases", "short"])
 def test_compressed_ids_expand_to_themselves(kind):
     rng = np.random.default_rng(3)
